@@ -32,6 +32,11 @@ def parse_corpus(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return parsed if keep_line else parsed.drop("line")
 
 
+def flag_corpus(lines: DataFrame) -> DataFrame:
+    """Every line with ``doc_id`` (NULL when malformed) and ``text``."""
+    return _with_parsed_id(lines).withColumn("text", F.regexp_extract(F.col("line"), CORPUS_LINE, 2))
+
+
 def corpus_quarantine(lines: DataFrame) -> DataFrame:
     """The lines ``parse_corpus`` rejects, unchanged."""
     return _with_parsed_id(lines).where(F.col("doc_id").isNull()).drop("doc_id")
