@@ -234,3 +234,15 @@ SELECT f.term, list({'doc_id': f.doc_id, 'tf': f.tf} ORDER BY f.doc_id) AS posti
        ln((SELECT n_docs FROM n)::DOUBLE / count(*)) AS idf
 FROM freq f GROUP BY f.term
 """
+
+
+def documents_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each term of the documents: which documents hold it, how often, and how rare it is.
+
+    One aggregation over (term, doc_id, tf) rows gives postings and df; idf
+    uses N, the number of documents (read from Parquet metadata).
+    """
+    return index_from_term_frequencies(_tf(spark, tables_dir), _n_docs(spark, tables_dir))
+
+
+DOCUMENTS_INDEX_SQL = INDEX_BUILD_FROM_TABLE_SQL
