@@ -43,30 +43,38 @@ def approx_document_frequency(parsed: DataFrame, stopwords: StopList) -> DataFra
 # Counters kept per task by the heavy-hitter summary: every estimate is at
 # most total / (COUNTERS + 1) below the true count.
 HEAVY_HITTER_COUNTERS = 2000
-_COMPACT_AT = 4 * HEAVY_HITTER_COUNTERS
 
 
-def _misra_gries(batches, counters: int):
-    """Misra-Gries summary of one partition's terms, as pandas frames."""
-    import pandas as pd
+def misra_gries_summarizer(counters: int, compact_at: int):
+    """A function for ``mapInPandas`` folding one partition's terms into a
+    Misra-Gries summary of at most ``counters`` (term, count) rows.
 
-    summary = pd.Series(dtype="int64")
+    It is built as a closure so that Spark ships it to Python workers by
+    value, with no import of this package needed there.
+    """
+
+    def summarize(batches):
+        import pandas as pd
+
+        summary = pd.Series(dtype="int64")
+
+        def shrink(s):
+            if len(s) <= counters:
+                return s
+            s = s.sort_values(ascending=False)
+            cut = s.iloc[counters]
+            s = s.iloc[:counters] - cut
+            return s[s > 0]
 
-    def shrink(s):
-        if len(s) <= counters:
-            return s
-        s = s.sort_values(ascending=False)
-        cut = s.iloc[counters]
-        s = s.iloc[:counters] - cut
-        return s[s > 0]
+        for batch in batches:
+            counts = batch["term"].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > compact_at:
+                summary = shrink(summary)
+        summary = shrink(summary)
+        yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
 
-    for batch in batches:
-        counts = batch["term"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > _COMPACT_AT:
-            summary = shrink(summary)
-    summary = shrink(summary)
-    yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
+    return summarize
 
 
 def approx_top_terms(parsed: DataFrame, stopwords: StopList, k: int = 100, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
@@ -79,7 +87,7 @@ def approx_top_terms(parsed: DataFrame, stopwords: StopList, k: int = 100, count
     and the top ``k`` is taken from at most ``counters`` rows per task.
     """
     terms = kept_terms(parsed, stopwords, keep=[])
-    summaries = terms.mapInPandas(lambda it: _misra_gries(it, counters), "term string, count long")
+    summaries = terms.mapInPandas(misra_gries_summarizer(counters, 4 * counters), "term string, count long")
     merged = summaries.groupBy("term").agg(F.sum("count").cast("double").alias("cf_estimate"))
     return merged.orderBy(F.col("cf_estimate").desc(), F.col("term")).limit(k)
 
