@@ -31,7 +31,7 @@ def term_frequency(occurrences: DataFrame) -> DataFrame:
 def posting_lists(tf: DataFrame) -> DataFrame:
     """One row per term: ``postings``, its (doc_id, tf) structs sorted by doc_id then tf."""
     return tf.groupBy("term").agg(
-        F.array_sort(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
     )
 
 
@@ -55,7 +55,7 @@ def inverse_document_frequency(df_table: DataFrame, n_docs: int) -> DataFrame:
 def index_from_term_frequencies(tf: DataFrame, n_docs: int) -> DataFrame:
     """One row per term: postings (ascending doc_id), df and idf, from one aggregation."""
     return tf.groupBy("term").agg(
-        F.array_sort(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
         F.count(F.lit(1)).alias("df"),
     ).withColumn("idf", idf_column(n_docs))
 

@@ -27,7 +27,7 @@ def merge_posting_segments(postings: DataFrame) -> DataFrame:
         .agg(F.sum("p.tf").alias("tf"))
     )
     merged = summed.groupBy("term").agg(
-        F.array_sort(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
         F.count(F.lit(1)).alias("df"),
     )
     lines = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n_lines"))

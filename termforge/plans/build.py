@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termforge.operators.index import idf_column, index_from_term_frequencies, term_frequency
-from termforge.operators.layout import cluster_by_term
+from termforge.operators.layout import cluster_by_term, index_line, postings_line
 from termforge.operators.text import document_length, kept_terms
 from termforge.plans.jobs import (
     _tie_columns,
@@ -54,6 +54,24 @@ class IndexBuild:
 STAGES = ("term_frequencies", "document_lengths", "postings", "index")
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def term_postings(tf_rows: DataFrame) -> DataFrame:
+    """One row per term with its sorted postings and df, range-sorted by term and checkpointed.
+
+    The checkpoint keeps the sorted partitions, so the postings folder, the
+    index folder and the returned index are all written from one
+    aggregation and one sort, with no further shuffle.
+    """
+    per_term = tf_rows.groupBy("term").agg(
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
+        F.count(F.lit(1)).alias("df"),
+    )
+    return per_term.orderBy("term").checkpoint(eager=True)
+
+
 def index_build(
     lines: DataFrame,
     stopwords: StopList,
@@ -70,6 +88,8 @@ def index_build(
     Without ``resume`` the build fails if any output folder exists.  With it,
     existing folders are taken as completed stages.  ``stop_after`` ends the
     run after the named stage, leaving a build that ``resume`` can finish.
+    Stages after the first read the term-frequency folder, so a resumed
+    build needs nothing but the published folders.
     """
     spark = lines.sparkSession
     paths = {"term_frequencies": tf_path, "document_lengths": lengths_path, "postings": postings_path, "index": index_path}
@@ -88,29 +108,27 @@ def index_build(
     def done(stage: str) -> bool:
         return resume and path_exists(spark, paths[stage])
 
-    for stage in STAGES:
-        if not done(stage):
-            if stage == "term_frequencies":
-                text = term_frequency_text(corpus_term_frequencies(parsed, stopwords))
-                write_text_lines(text, tf_path, [F.col("_key")])
-            elif stage == "document_lengths":
-                text = document_length_text(parsed, stopwords)
-                write_text_lines(text, lengths_path, [F.col("_key"), *_tie_columns(text)])
-            elif stage == "postings":
-                text = postings_text(parse_term_frequencies(spark.read.text(tf_path).withColumnRenamed("value", "line")))
-                write_text_lines(text, postings_path, [F.col("_key")])
-            else:
-                n_docs = int(spark.read.text(lengths_path).count())
-                posts = parse_postings(spark.read.text(postings_path).withColumnRenamed("value", "line"))
-                write_text_lines(index_text(posts, n_docs), index_path, [F.col("_key")])
-        if stage == stop_after:
-            break
-
-    n_docs = int(spark.read.text(lengths_path).count()) if path_exists(spark, lengths_path) else int(parsed.count())
-    index = None
-    if path_exists(spark, tf_path):
-        tf_rows = parse_term_frequencies(spark.read.text(tf_path).withColumnRenamed("value", "line"))
-        index = index_from_term_frequencies(tf_rows, n_docs)
+    if not done("term_frequencies"):
+        text = term_frequency_text(corpus_term_frequencies(parsed, stopwords))
+        write_text_lines(text, tf_path, [F.col("_key")])
+    if stop_after == "term_frequencies":
+        return IndexBuild(n_docs=int(parsed.count()), index=None, paths=paths, n_malformed=n_malformed)
+
+    if not done("document_lengths"):
+        text = document_length_text(parsed, stopwords)
+        write_text_lines(text, lengths_path, [F.col("_key"), *_tie_columns(text)])
+    # One length line per well-formed corpus line: N without another corpus scan.
+    n_docs = int(spark.read.text(lengths_path).count())
+    if stop_after == "document_lengths":
+        return IndexBuild(n_docs=n_docs, index=None, paths=paths, n_malformed=n_malformed)
+
+    per_term = term_postings(parse_term_frequencies(_read_text(spark, tf_path)))
+    if not done("postings"):
+        write_text_lines(per_term.select(postings_line(F.col("term"), F.col("postings")).alias("line")), postings_path)
+    if stop_after != "postings" and not done("index"):
+        lines_out = per_term.select(index_line(F.col("term"), F.col("postings"), idf_column(n_docs)).alias("line"))
+        write_text_lines(lines_out, index_path)
+    index = per_term.withColumn("idf", idf_column(n_docs))
     return IndexBuild(n_docs=n_docs, index=index, paths=paths, n_malformed=n_malformed)
 
 
@@ -191,11 +209,9 @@ def index_from_stored_tf(tf_lines: DataFrame, n_docs: int, postings_path: str, i
         from termforge.sources.stored import stored_tf_quarantine
         write_table(stored_tf_quarantine(tf_lines), quarantine_path)
         n_malformed = int(spark.read.parquet(quarantine_path).count())
-    write_text_lines(postings_text(parse_term_frequencies(tf_lines)), postings_path, [F.col("_key")])
-    posts = parse_postings(spark.read.text(postings_path).withColumnRenamed("value", "line"))
-    write_text_lines(index_text(posts, n_docs), index_path, [F.col("_key")])
-    index = posts.select("term", "postings", F.size("postings").cast("bigint").alias("df")).withColumn(
-        "idf", idf_column(n_docs)
-    )
+    per_term = term_postings(parse_term_frequencies(tf_lines))
+    write_text_lines(per_term.select(postings_line(F.col("term"), F.col("postings")).alias("line")), postings_path)
+    write_text_lines(per_term.select(index_line(F.col("term"), F.col("postings"), idf_column(n_docs)).alias("line")), index_path)
+    index = per_term.withColumn("idf", idf_column(n_docs))
     return IndexBuild(n_docs=n_docs, index=index, paths={"postings": postings_path, "index": index_path},
                       n_malformed=n_malformed)

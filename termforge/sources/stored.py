@@ -14,27 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termforge.functions.numbers import MINUS_INTEGER, UNSIGNED_INTEGER, strict_long
 from termforge.sources.text_files import read_lines
 
-# term, '@', doc id, one tab, tf, end of line.  Greedy (.+) ends at the last
-# '@' that is followed by a complete id-tab-tf tail.
-TF_LINE = "(?s)^(.+)@(-?[0-9]+)\\t([0-9]+)\\z"
+# What follows a term's '@': doc id, one tab, tf, end of line.
+TF_TAIL = "^-?[0-9]+\\t[0-9]+\\z"
 POSTING = "^-?[0-9]+/[0-9]+\\z"
 
 
 def _tf_fields(lines: DataFrame) -> DataFrame:
+    # In a well-formed line the id-tab-tf tail holds no '@', so the split
+    # point is the line's last '@'; only that short tail needs a pattern.
     line = F.col("line")
-    term = F.regexp_extract(line, TF_LINE, 1)
-    tail = F.substring(line, F.length(term) + 2, 1 << 30)  # "doc<TAB>tf"
-    doc = F.substring_index(tail, "\t", 1)
-    tf = F.substring_index(tail, "\t", -1)
-    ok = (F.length(term) > 0)
+    tail = F.substring_index(line, "@", -1)
+    term = F.substring(line, 1, F.length(line) - F.length(tail) - 1)
+    ok = (F.instr(line, "@") > 0) & (F.length(term) > 0) & tail.rlike(TF_TAIL)
     return lines.select(
         "*",
         F.when(ok, term).alias("term"),
-        F.when(ok, strict_long(doc, MINUS_INTEGER)).alias("doc_id"),
-        F.when(ok, strict_long(tf, UNSIGNED_INTEGER)).alias("tf"),
+        F.when(ok, F.substring_index(tail, "\t", 1).try_cast("bigint")).alias("doc_id"),
+        F.when(ok, F.substring_index(tail, "\t", -1).try_cast("bigint")).alias("tf"),
     )
 
 
