@@ -230,7 +230,8 @@ def corpus_tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(term, doc_id, tf, idf, weight = tf * idf) over the corpus index."""
     parsed = _parsed(spark, tables_dir)
     n = int(parsed.count())
-    tf = corpus_term_frequencies(parsed, stop_list(spark, tables_dir))
+    # tf feeds both the df aggregation and the join: checkpoint it once.
+    tf = corpus_term_frequencies(parsed, stop_list(spark, tables_dir)).checkpoint(eager=True)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn("idf", idf_column(n))
     return tf.join(df.select("term", "idf"), "term").select(
         "term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight")

@@ -26,7 +26,7 @@ freq AS (SELECT term, doc_id, count(*) AS tf FROM kept GROUP BY term, doc_id),
 n AS (SELECT count(*) AS n_docs FROM cur)
 """
 
-# Months of arrival the feed is applied in, as periodic runs would apply it.
+# Most arrival quarters applied as separate runs, as periodic runs would apply them.
 MAX_FEED_RUNS = 10_000
 
 
@@ -35,15 +35,15 @@ def _feed(spark, tables_dir):
 
 
 def upsert_feed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a term-frequency table in step with the feed, one run per arrival month.
+    """Keep a term-frequency table in step with the feed, one run per arrival quarter.
 
-    Each run upserts the documents changed in its month; a final run over
+    Each run upserts the documents changed in its quarter; a final run over
     the whole feed again changes nothing.  Returns the table's (term, doc_id, tf).
     """
     feed = _feed(spark, tables_dir)
     stop = stop_list(spark, tables_dir)
     store = FeedIndex(spark, fresh_work_dir(spark, "feed-index"))
-    month = F.date_trunc("month", "received_at")
+    month = F.date_trunc("quarter", "received_at")
     months = bounded_rows(feed.select(month.alias("m")).distinct().orderBy("m"), MAX_FEED_RUNS)
     if months is None:
         store.apply(feed, stop)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from termforge.functions.numbers import decimal_text, double_text
 from termforge.session import bounded_rows
@@ -108,3 +109,58 @@ def cluster_by_term(tf: DataFrame, path: str, num_files: int | None = None) -> s
         )
 
     return publish(tf, path, write)
+
+
+# Each layout: the columns it needs, its line, and its sort key.
+LAYOUTS = {
+    "term_frequencies": (
+        ("term", "doc_id", "tf"),
+        lambda: tf_line(F.col("term"), F.col("doc_id"), F.col("tf")),
+        lambda: packed_key(F.col("term"), F.col("doc_id")),
+    ),
+    "postings": (
+        ("term", "postings"),
+        lambda: postings_line(F.col("term"), F.col("postings")),
+        lambda: F.col("term"),
+    ),
+    "index": (
+        ("term", "postings", "idf"),
+        lambda: index_line(F.col("term"), F.col("postings"), F.col("idf")),
+        lambda: F.col("term"),
+    ),
+    "document_lengths": (
+        ("doc_id", "doc_len"),
+        lambda: length_line(F.col("doc_id"), F.col("doc_len")),
+        lambda: decimal_text(F.col("doc_id")),
+    ),
+    "keyed_values": (
+        ("key", "value"),
+        lambda: keyed_line(F.col("key"), F.col("value")),
+        lambda: F.col("key"),
+    ),
+}
+
+
+def layout_lines(df: DataFrame, layout: str) -> DataFrame:
+    """``df`` as lines of ``layout`` with their sort key (``line``, ``_key``)."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}; one of {sorted(LAYOUTS)}")
+    needed, line, key = LAYOUTS[layout]
+    missing = [c for c in needed if c not in df.columns]
+    if missing:
+        raise ValueError(f"layout {layout!r} needs columns {missing}")
+    return df.select("*", line().alias("line"), key().alias("_key"))
+
+
+def write_text(df: DataFrame, path: str, layout: str) -> str:
+    """Write ``df`` as key-ordered text lines of ``layout``; fails if ``path`` exists.
+
+    Rows with equal keys (a document id on several lines, a key with many
+    values) are ordered by every other column as well, so a repeated key
+    spreads over several sorted partitions.
+    """
+    from termforge.sinks.files import write_text_lines
+
+    lines = layout_lines(df, layout)
+    ties = [F.col(c) for c in df.columns if c not in ("line", "_key") and not isinstance(df.schema[c].dataType, ArrayType)]
+    return write_text_lines(lines, path, [F.col("_key"), *ties])

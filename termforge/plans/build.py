@@ -215,3 +215,73 @@ def index_from_stored_tf(tf_lines: DataFrame, n_docs: int, postings_path: str, i
     index = per_term.withColumn("idf", idf_column(n_docs))
     return IndexBuild(n_docs=n_docs, index=index, paths={"postings": postings_path, "index": index_path},
                       n_malformed=n_malformed)
+
+
+class CorpusIndex:
+    """The outputs of an index over a typed corpus (doc_id, text), built lazily.
+
+    ``n_docs`` counts every corpus row (empty texts and repeated ids
+    included); ``term_frequencies`` merges rows sharing an id;
+    ``document_lengths`` keeps one row per corpus row.  ``write`` persists
+    the term frequencies once and derives the other outputs from them.
+    """
+
+    def __init__(self, corpus: DataFrame, stopwords: StopList):
+        self.corpus = corpus
+        self.stopwords = stopwords
+        self._n_docs = None
+
+    @property
+    def n_docs(self) -> int:
+        if self._n_docs is None:
+            self._n_docs = int(self.corpus.count())
+        return self._n_docs
+
+    @property
+    def term_frequencies(self) -> DataFrame:
+        return term_frequency(kept_terms(self.corpus, self.stopwords))
+
+    @property
+    def postings(self) -> DataFrame:
+        from termforge.operators.index import posting_lists
+
+        return posting_lists(self.term_frequencies)
+
+    @property
+    def index(self) -> DataFrame:
+        return index_from_term_frequencies(self.term_frequencies, self.n_docs)
+
+    @property
+    def document_lengths(self) -> DataFrame:
+        return document_length(self.corpus, self.stopwords)
+
+    def write(self, path: str, format: str = "parquet", num_files: int | None = None) -> dict:
+        """Write the four outputs under ``path``: Parquet tables or text layouts."""
+        from termforge.operators.layout import write_text
+
+        if format not in ("parquet", "text"):
+            raise ValueError("format must be 'parquet' or 'text'")
+        spark = self.corpus.sparkSession
+        base = path.rstrip("/")
+        out = {name: f"{base}/{name}" for name in ("term_frequencies", "postings", "index", "document_lengths")}
+        n = self.n_docs
+        if format == "parquet":
+            cluster_by_term(self.term_frequencies, out["term_frequencies"], num_files)
+            tf = spark.read.parquet(out["term_frequencies"])
+            per_term = term_postings(tf)
+            write_table(per_term.select("term", "postings"), out["postings"])
+            write_table(per_term.withColumn("idf", idf_column(n)), out["index"])
+            write_table(self.document_lengths, out["document_lengths"])
+        else:
+            write_text(self.term_frequencies, out["term_frequencies"], "term_frequencies")
+            tf = parse_term_frequencies(_read_text(spark, out["term_frequencies"]))
+            per_term = term_postings(tf)
+            write_text_lines(per_term.select(postings_line(F.col("term"), F.col("postings")).alias("line")), out["postings"])
+            write_text_lines(per_term.select(index_line(F.col("term"), F.col("postings"), idf_column(n)).alias("line")), out["index"])
+            write_text(self.document_lengths, out["document_lengths"], "document_lengths")
+        return out
+
+
+def build_index(corpus: DataFrame, stopwords: StopList) -> CorpusIndex:
+    """The index of a typed corpus: N, term frequencies, postings, index and lengths."""
+    return CorpusIndex(corpus, stopwords)
