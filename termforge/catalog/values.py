@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from termforge.catalog.tables import table
 from termforge.operators.stats import threshold_counts_per_key
-from termforge.plans.jobs import THRESHOLD, filter_above, threshold_job
+from termforge.operators.filters import THRESHOLD, filter_above
+from termforge.plans.jobs import threshold_job
 from termforge.session import fresh_work_dir, spread
 from termforge.sinks.files import write_table
 from termforge.sources.keyed_values import keyed_values_from_events, keyed_values_quarantine, parse_keyed_values

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termforge.operators.filters import THRESHOLD, filter_above
 from termforge.operators.index import idf_column, posting_lists, term_frequency
 from termforge.operators.layout import (
     index_line,
@@ -135,14 +136,6 @@ def document_length_job(lines: DataFrame, stopwords: StopList, output: str) -> J
 
 # ---- threshold job -----------------------------------------------------------
 
-THRESHOLD = 30
-
-
-def filter_above(values: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Every keyed value strictly above ``threshold``; duplicates stay."""
-    return values.where(F.col("value") > F.lit(threshold))
-
-
 def threshold_job(lines: DataFrame, output: str, threshold: int = THRESHOLD, quarantine: str | None = None) -> JobReport:
     """Keep values above ``threshold`` from keyed value lines; write ``key<TAB>value`` lines."""
     kept = filter_above(parse_keyed_values(lines), threshold)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termforge.operators.index import index_from_term_frequencies
 from termforge.plans.feed_store import _BatchFolders
-from termforge.plans.jobs import THRESHOLD, corpus_term_frequencies, filter_above
+from termforge.operators.filters import THRESHOLD, filter_above
+from termforge.plans.jobs import corpus_term_frequencies
 from termforge.sources.corpus import corpus_quarantine, parse_corpus
 from termforge.sources.keyed_values import keyed_values_quarantine, parse_keyed_values
 from termforge.sources.stopwords import StopList
