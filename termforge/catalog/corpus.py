@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termforge.catalog.tables import corpus_lines, stop_list, table
-from termforge.operators.index import idf_column, index_from_term_frequencies
+from termforge.operators.index import idf_column
 from termforge.operators.search import top_terms_by_df
 from termforge.operators import stats
 from termforge.operators.sketches import (
@@ -195,7 +195,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: lines, malformed lines, documents, ids, tokens, kept tokens, terms, longest document."""
     lines = _lines(spark, tables_dir)
     flagged = flag_corpus(lines)
-    return stats.corpus_statistics(lines, flagged, stop_list(spark, tables_dir))
+    return stats.corpus_statistics(flagged, stop_list(spark, tables_dir))
 
 
 CORPUS_STATISTICS_SQL = _SQL_PREFIX + """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termforge.catalog.tables import table
 from termforge.operators.stats import threshold_counts_per_key

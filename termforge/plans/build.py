@@ -29,15 +29,13 @@ from termforge.plans.jobs import (
     _tie_columns,
     corpus_term_frequencies,
     document_length_text,
-    index_text,
-    postings_text,
     term_frequency_text,
 )
 from termforge.session import path_exists
 from termforge.sinks.files import write_table, write_text_lines
 from termforge.sources.corpus import corpus_quarantine, parse_corpus
 from termforge.sources.stopwords import StopList
-from termforge.sources.stored import parse_postings, parse_term_frequencies
+from termforge.sources.stored import parse_term_frequencies
 from termforge.sources.text_files import read_lines
 
 

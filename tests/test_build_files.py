@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from termforge.plans.build import index_build
 from termforge.plans.jobs import threshold_job

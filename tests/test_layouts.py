@@ -4,11 +4,10 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from termforge.operators.layout import write_text
 from termforge.plans.build import build_index
-from termforge.sources.keyed_values import parse_keyed_values, read_keyed_values
+from termforge.sources.keyed_values import read_keyed_values
 from termforge.sources.stopwords import StopList
 from termforge.sources.stored import read_postings, read_term_frequencies
 

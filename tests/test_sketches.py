@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from termforge.catalog.tables import corpus_lines, stop_list
 from termforge.operators.sketches import (

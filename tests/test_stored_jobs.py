@@ -4,12 +4,10 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from termforge.catalog import stored
 from termforge.plans.build import index_from_stored_tf
 from termforge.plans.jobs import idf_job
-from termforge.sources.stored import parse_postings
 from tests.conftest import lines_df
 
 JAVA_DOUBLE = re.compile(r"^-?(0|[1-9][0-9]*)\.[0-9]+(E-?[0-9]+)?$")
