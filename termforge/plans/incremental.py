@@ -1,81 +1,78 @@
 """An index that grows by batches of corpus files without being rebuilt.
 
-Layout under the index folder::
-
-    batches/<seq>/term_frequencies   (term, doc_id, tf) of the batch's lines
-    batches/<seq>/files              the file names the batch ingested
-    batches/<seq>/lines              one row: the batch's well-formed line count
-    batches/<seq>/quarantine         the batch's malformed lines
-
-Each batch folder is published atomically.  The current index is merged on
-read: tf rows of all batches are summed per (term, doc_id), so lines of a
-new batch that share a doc_id with earlier lines merge into its tf; N is the
-sum of the batches' line counts, and df and idf follow for every term.
-Appending a batch whose files were already ingested is rejected.
+Each appended batch is one folder (published atomically) holding::
+
+    term_frequencies   (term, doc_id, tf) of the batch's lines
+    files              the file names the batch ingested
+    lines              one row: the batch's well-formed line count
+    quarantine         the batch's malformed lines
+
+The current index is merged on read: tf rows of all batches are summed per
+(term, doc_id), so lines of a new batch that share a doc_id with earlier
+lines merge into its tf; N is the sum of the batches' line counts, and df
+and idf follow for every term.  Appending a batch whose files were already
+ingested is rejected.  ``compact`` writes the merged state as a snapshot
+that later reads start from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termforge.operators.index import index_from_term_frequencies
+from termforge.plans.feed_store import _BatchFolders
 from termforge.plans.jobs import corpus_term_frequencies
-from termforge.session import list_children, path_exists, rename_path, staging_path, delete_own_path
 from termforge.sources.corpus import corpus_quarantine, parse_corpus
 from termforge.sources.stopwords import StopList
 
+TF = "term string, doc_id bigint, tf bigint"
+FILES = "file_name string"
+LINES = "n_lines bigint"
+
 
 class AlreadyAppended(ValueError):
     """The batch holds files that an earlier batch ingested."""
 
 
-class AppendableIndex:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _batches(self) -> list[str]:
-        return [f"{self.path}/batches/{b}" for b in list_children(self.spark, f"{self.path}/batches") if not b.startswith(".")]
-
-    def _read(self, part: str) -> DataFrame | None:
-        folders = [f"{b}/{part}" for b in self._batches()]
-        return self.spark.read.parquet(*folders) if folders else None
-
-    def ingested_files(self) -> DataFrame | None:
-        return self._read("files")
+class AppendableIndex(_BatchFolders):
+    def ingested_files(self) -> DataFrame:
+        return self.read("files", FILES)
 
     def append(self, lines: DataFrame, stopwords: StopList) -> int:
-        """Add the corpus ``lines`` (with ``file_name``) as one batch; returns its sequence number."""
+        """Add the corpus ``lines`` (with ``file_name``) as one batch; returns its id."""
         files = lines.select("file_name").distinct()
-        seen = self.ingested_files()
-        if seen is not None and files.join(seen, "file_name", "left_semi").limit(1).count() > 0:
+        if files.join(self.ingested_files(), "file_name", "left_semi").limit(1).count() > 0:
             raise AlreadyAppended("the batch holds files that were appended before")
-        seq = len(self._batches()) + 1
-        target = f"{self.path}/batches/{seq:010d}"
-        staging = staging_path(target)
+        batch_id = self.next_id()
         parsed = parse_corpus(lines)
-        try:
-            corpus_term_frequencies(parsed, stopwords).write.parquet(f"{staging}/term_frequencies")
-            files.write.parquet(f"{staging}/files")
-            parsed.agg(F.count(F.lit(1)).alias("n_lines")).write.parquet(f"{staging}/lines")
-            corpus_quarantine(lines).write.parquet(f"{staging}/quarantine")
-            rename_path(self.spark, staging, target)
-        except BaseException:
-            if path_exists(self.spark, staging):
-                delete_own_path(self.spark, staging)
-            raise
-        return seq
+        published = self.publish(batch_id, {
+            "term_frequencies": corpus_term_frequencies(parsed, stopwords),
+            "files": files,
+            "lines": parsed.agg(F.count(F.lit(1)).alias("n_lines")),
+            "quarantine": corpus_quarantine(lines),
+        })
+        if not published:
+            raise RuntimeError(f"batch {batch_id} was appended concurrently")
+        return batch_id
 
     def n_docs(self) -> int:
-        counts = self._read("lines")
-        return 0 if counts is None else int(counts.agg(F.sum("n_lines")).first()[0] or 0)
+        total = self.read("lines", LINES).agg(F.sum("n_lines")).first()[0]
+        return int(total or 0)
+
+    def _tf(self, upto: int | None = None) -> DataFrame:
+        return self.read("term_frequencies", TF, upto).groupBy("term", "doc_id").agg(F.sum("tf").cast("bigint").alias("tf"))
 
     def term_frequencies(self) -> DataFrame:
-        tf = self._read("term_frequencies")
-        if tf is None:
-            return self.spark.createDataFrame([], "term string, doc_id bigint, tf bigint")
-        return tf.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"))
+        return self._tf()
 
     def index(self) -> DataFrame:
         return index_from_term_frequencies(self.term_frequencies(), self.n_docs())
+
+    def merged_parts(self, upto: int) -> dict[str, DataFrame]:
+        return {
+            "term_frequencies": self._tf(upto),
+            "files": self.read("files", FILES, upto).distinct(),
+            "lines": self.read("lines", LINES, upto).agg(F.sum("n_lines").cast("bigint").alias("n_lines")),
+            "quarantine": self.read("quarantine", self.part_schema("quarantine"), upto),
+        }

@@ -17,11 +17,30 @@ from termforge.streaming.runner import start_batches
 
 
 class BatchTable(_BatchFolders):
-    """An append-only table made of one folder per micro-batch."""
+    """An append-only table made of one folder per micro-batch.
+
+    Parts listed in ``SUMMED`` are merged by summing a count per key when a
+    snapshot is written; every other part is carried over row for row.
+    """
+
+    SUMMED = {
+        "term_frequencies": (["term", "doc_id"], "tf"),
+        "lines": ([], "n_lines"),
+    }
 
     def table(self, part: str, schema: str) -> DataFrame:
         return self.read(part, schema)
 
+    def merged_parts(self, upto: int) -> dict[str, DataFrame]:
+        parts = {}
+        for part in self.part_names():
+            df = self.read(part, self.part_schema(part), upto)
+            if part in self.SUMMED:
+                keys, value = self.SUMMED[part]
+                df = df.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+            parts[part] = df
+        return parts
+
 
 CORPUS = "file_name string, byte_offset bigint, doc_id bigint, text string"
 CORPUS_QUARANTINE = "file_name string, byte_offset bigint, line string"
