@@ -14,6 +14,8 @@ compares strings, so ``cat.@10`` precedes ``cat@1`` and ``10`` precedes ``2``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -89,26 +91,50 @@ def sort_by_key(df: DataFrame, key: Column | str) -> DataFrame:
     return ranked.drop("_part", "_offset", "_mid", "_sort_key").sortWithinPartitions("ordinal")
 
 
-def cluster_by_term(tf: DataFrame, path: str, num_files: int | None = None) -> str:
+def cluster_by_term(tf: DataFrame, path: str, num_files: int | None = None, table: str | None = None) -> str:
     """Write term frequencies as Parquet with every term's rows in exactly one file.
 
-    Hash partitioning on ``term`` puts a term in one task, and with no
-    per-file row limit each task writes one file; within a file rows are
+    The rows are hash-partitioned on ``term`` and written bucketed on
+    ``term`` with the same number of buckets, so each task writes exactly
+    one bucket file and a term lives in one file; within a file rows are
     ordered by term bytes, then doc_id, which lets readers skip row groups.
+    When ``table`` is given, the folder is registered under that name as a
+    bucketed table, and aggregations or joins by term over it need no
+    shuffle.
     """
     from termforge.sinks.files import publish
 
-    n = num_files or int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = tf.sparkSession
+    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging_table = f"termforge_staging_{uuid.uuid4().hex}"
 
     def write(frame: DataFrame, folder: str) -> None:
         (
             frame.repartition(n, "term")
-            .sortWithinPartitions("term", "doc_id")
             .write.option("maxRecordsPerFile", 0)
-            .parquet(folder)
+            .option("path", folder)
+            .bucketBy(n, "term")
+            .sortBy("term", "doc_id")
+            .format("parquet")
+            .saveAsTable(staging_table)
         )
-
-    return publish(tf, path, write)
+        # The staging table is external: dropping it keeps the files.
+        spark.sql(f"DROP TABLE {staging_table}")
+
+    publish(tf, path, write)
+    if table is not None:
+        register_clustered_table(spark, table, path, tf.schema, n)
+    return path
+
+
+def register_clustered_table(spark, table: str, path: str, schema, num_buckets: int) -> None:
+    """Register a folder written by ``cluster_by_term`` as a bucketed table."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet "
+        f"CLUSTERED BY (term) SORTED BY (term, doc_id) INTO {num_buckets} BUCKETS "
+        f"LOCATION '{path}'"
+    )
 
 
 # Each layout: the columns it needs, its line, and its sort key.

@@ -172,11 +172,16 @@ def index_build_from_table(
     lengths cover every document, 0 when it has no terms.  N counts every
     row, NULL and empty texts included.
     """
+    import uuid
+
     spark = documents.sparkSession
     n_docs = int(documents.count())
     tf = term_frequency(kept_terms(documents, stopwords))
-    cluster_by_term(tf, tf_path, num_files)
-    stored_tf = spark.read.parquet(tf_path)
+    # Registered as a bucketed table, the clustered tf rows are grouped by
+    # term for the index without another shuffle.
+    table = f"termforge_tf_{uuid.uuid4().hex}"
+    cluster_by_term(tf, tf_path, num_files, table=table)
+    stored_tf = spark.table(table)
     write_table(index_from_term_frequencies(stored_tf, n_docs), index_path)
     write_table(document_length(documents, stopwords), lengths_path)
     return TableIndex(
@@ -264,9 +269,11 @@ class CorpusIndex:
         out = {name: f"{base}/{name}" for name in ("term_frequencies", "postings", "index", "document_lengths")}
         n = self.n_docs
         if format == "parquet":
-            cluster_by_term(self.term_frequencies, out["term_frequencies"], num_files)
-            tf = spark.read.parquet(out["term_frequencies"])
-            per_term = term_postings(tf)
+            import uuid
+
+            table = f"termforge_tf_{uuid.uuid4().hex}"
+            cluster_by_term(self.term_frequencies, out["term_frequencies"], num_files, table=table)
+            per_term = term_postings(spark.table(table))
             write_table(per_term.select("term", "postings"), out["postings"])
             write_table(per_term.withColumn("idf", idf_column(n)), out["index"])
             write_table(self.document_lengths, out["document_lengths"])
