@@ -34,6 +34,7 @@ def current_documents(feed: DataFrame, as_of=None, extra: list[str] | None = Non
     Columns: doc_id, revision, op, text (NULL as empty) and ``extra``.
     """
     if as_of is not None:
-        feed = feed.where(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
+        # Compare in the column's own type (with or without time zone).
+        feed = feed.where(F.col("received_at") <= F.lit(as_of).cast(feed.schema["received_at"].dataType))
     latest = latest_revisions(feed, extra)
     return latest.where(F.col("op") != F.lit("delete")).withColumn("text", F.coalesce("text", F.lit("")))
