@@ -96,12 +96,12 @@ def read_stop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 READ_STOPWORDS_SQL = "SELECT DISTINCT line AS term FROM stop_lines"
 
 
-def _build(spark, tables_dir, resume=False):
-    work = fresh_work_dir(spark, "index-build")
+def _build(spark, tables_dir, resume=False, stop_after=None, work=None):
+    work = work or fresh_work_dir(spark, "index-build")
     return index_build(
         _lines(spark, tables_dir), stop_list(spark, tables_dir),
         f"{work}/term_frequencies", f"{work}/postings", f"{work}/index", f"{work}/document_lengths",
-        quarantine_path=f"{work}/quarantine", resume=resume,
+        quarantine_path=f"{work}/quarantine", resume=resume, stop_after=stop_after,
     )
 
 
@@ -114,8 +114,15 @@ INDEX_BUILD_SQL = _SQL_PREFIX + "SELECT term, postings, df, idf FROM ix"
 
 
 def resume_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The build in resumable mode: completed stages are detected and kept."""
-    return _build(spark, tables_dir, resume=True).index
+    """A build stopped after its first two stages, then resumed to the end.
+
+    The resumed run finds the published term-frequency and length folders,
+    keeps them, and writes only the postings and index folders; the result
+    equals an uninterrupted build.
+    """
+    work = fresh_work_dir(spark, "index-build")
+    _build(spark, tables_dir, resume=True, stop_after="document_lengths", work=work)
+    return _build(spark, tables_dir, resume=True, work=work).index
 
 
 def corpus_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
