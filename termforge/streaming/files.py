@@ -59,7 +59,7 @@ def stream_corpus_ingest(lines_stream: DataFrame, store: BatchTable, checkpoint:
         finally:
             batch.unpersist()
 
-    return start_batches(lines_stream, handle, checkpoint, **trigger)
+    return start_batches(lines_stream, handle, checkpoint, store=store, **trigger)
 
 
 VALUES = "file_name string, line_no bigint, key string, value bigint"
@@ -79,7 +79,7 @@ def stream_threshold(lines_stream: DataFrame, store: BatchTable, checkpoint: str
         finally:
             batch.unpersist()
 
-    return start_batches(lines_stream, handle, checkpoint, **trigger)
+    return start_batches(lines_stream, handle, checkpoint, store=store, **trigger)
 
 
 BATCH_TF = "term string, doc_id bigint, tf bigint"
@@ -107,7 +107,7 @@ def stream_index_from_files(lines_stream: DataFrame, store: BatchTable, stopword
         finally:
             batch.unpersist()
 
-    return start_batches(lines_stream, handle, checkpoint, **trigger)
+    return start_batches(lines_stream, handle, checkpoint, store=store, **trigger)
 
 
 def current_index(store: BatchTable) -> DataFrame:
