@@ -46,8 +46,15 @@ class JobReport:
 
 def _tie_columns(df: DataFrame) -> list:
     """Columns that make equal sort keys distinct, so a repeated key splits
-    across range partitions instead of loading one task."""
-    return [F.col(c) for c in ("file_name", "byte_offset", "line_no") if c in df.columns]
+    across range partitions instead of loading one task.
+
+    Tables of lines carry a line position; text files read with
+    ``read_lines`` carry only the file, so the line itself breaks ties.
+    """
+    ties = [F.col(c) for c in ("file_name", "byte_offset", "line_no") if c in df.columns]
+    if len(ties) < 2 and "line" in df.columns:
+        ties.append(F.col("line"))
+    return ties
 
 
 def _quarantine(bad: DataFrame, path: str | None) -> int | None:
@@ -143,3 +150,11 @@ def threshold_job(lines: DataFrame, output: str, threshold: int = THRESHOLD, qua
     write_text_lines(text, output, [F.col("_key"), *_tie_columns(text)])
     n_read = int(lines.count())
     return JobReport(n_read=n_read, n_malformed=_quarantine(keyed_values_quarantine(lines), quarantine))
+
+
+def threshold_job_files(spark, input_path: str, output_path: str, threshold: int = THRESHOLD,
+                        quarantine_path: str | None = None) -> JobReport:
+    """The threshold job as one entry point over text files: keyed value files in, one text folder out."""
+    from termforge.sources.text_files import read_lines
+
+    return threshold_job(read_lines(spark, input_path), output_path, threshold, quarantine_path)

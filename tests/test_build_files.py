@@ -80,3 +80,13 @@ def test_threshold_job_writes_sorted_key_value_lines(spark, workdir):
     report = threshold_job(lines, f"{workdir}/out", quarantine=f"{workdir}/q")
     assert folder_lines(f"{workdir}/out") == ["2002\t31", "2002\t31", "2003\t45"]
     assert report.n_read == 7 and report.n_malformed == 2
+
+
+def test_threshold_job_over_text_files(spark, workdir):
+    from termforge.plans.jobs import threshold_job_files
+
+    with open(f"{workdir}/values.txt", "w", encoding="utf-8") as f:
+        f.write("2001 10 20 30\n2002 99 x 31\n  2003   5   45  \n2004 n/a\n2002 40\n")
+    report = threshold_job_files(spark, f"{workdir}/values.txt", f"{workdir}/out", quarantine_path=f"{workdir}/q")
+    assert folder_lines(f"{workdir}/out") == ["2002\t31", "2002\t40", "2003\t45"]
+    assert report.n_read == 5 and report.n_malformed == 1
