@@ -3,7 +3,7 @@
 Every output folder is first written under a hidden staging name and then
 renamed into place, so a reader (or a resumed job) never sees a partly
 written folder under the published name.  Writing to a path that already
-exists fails, like Hadoop's output check.
+exists fails, as with Spark's default save mode.
 """
 
 from __future__ import annotations
