@@ -19,16 +19,16 @@ def merge_posting_segments(postings: DataFrame) -> DataFrame:
 
     Postings are exploded and summed per (term, doc_id) first, so a term on
     thousands of segment lines is merged by many tasks before its final
-    list is gathered.
+    list is gathered.  Each line's first posting carries a line marker, so
+    the lines per term are counted in the same pass, with no second scan
+    and no join.
     """
-    summed = (
-        postings.select("term", F.explode("postings").alias("p"))
-        .groupBy("term", F.col("p.doc_id").alias("doc_id"))
-        .agg(F.sum("p.tf").alias("tf"))
+    exploded = postings.select("term", F.posexplode("postings").alias("_pos", "p"))
+    summed = exploded.groupBy("term", F.col("p.doc_id").alias("doc_id")).agg(
+        F.sum("p.tf").alias("tf"), F.sum((F.col("_pos") == 0).cast("bigint")).alias("_lines")
     )
-    merged = summed.groupBy("term").agg(
+    return summed.groupBy("term").agg(
         F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
         F.count(F.lit(1)).alias("df"),
+        F.sum("_lines").alias("n_lines"),
     )
-    lines = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n_lines"))
-    return merged.join(lines, "term").select("term", "postings", "df", "n_lines")
