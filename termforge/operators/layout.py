@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from termforge.functions.numbers import decimal_text, double_text
-from termforge.session import bounded_rows
+from termforge.session import bounded_rows, checkpoint_root
 
 
 def packed_key(term: Column, doc_id: Column) -> Column:
@@ -73,6 +73,7 @@ def sort_by_key(df: DataFrame, key: Column | str) -> DataFrame:
     spark = df.sparkSession
     k = F.col(key) if isinstance(key, str) else key
     sorted_rows = df.withColumn("_sort_key", k).orderBy("_sort_key").withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -25,19 +25,24 @@ def approx_distinct_terms(parsed: DataFrame, stopwords: StopList) -> DataFrame:
     return terms.agg(F.approx_count_distinct("term", VOCABULARY_RSD).cast("double").alias("n_terms_estimate"))
 
 
+# log2 of the HLL register count for per-term document sketches: relative
+# standard error 1.04 / 2^7 = 0.8%, so the promised 5% is six standard errors.
+DOCUMENT_SKETCH_LG_K = 14
+
+
 def approx_document_frequency(parsed: DataFrame, stopwords: StopList) -> DataFrame:
-    """(term, df_estimate) for every term of the index.
-
-    A per-term HyperLogLog sketch in Spark keeps dense registers (kilobytes
-    per term) and collides at small counts, where most terms live, so it is
-    both larger than the (term, doc_id) pairs it replaces and outside a 5%
-    bound for terms in a handful of documents.  The count is therefore done
-    as two partially aggregated steps: distinct (term, doc_id) pairs,
-    shuffled on both columns so a hot term spreads over many tasks, then a
-    count per term, which sends one partial count per task and term.
+    """(term, df_estimate) for every term of the index, from one sketch per term.
+
+    Each task folds the doc_ids of a term's occurrences into a DataSketches
+    HLL sketch; only sketches cross the network and are unioned per term.
+    Sketches of small sets stay exact coupon lists (a few bytes per
+    document), and large sets use at most 2^14 registers, so memory per
+    term is bounded and no (term, doc_id) pair is ever shuffled.  Repeated
+    lines of one id count once, as the sketch counts distinct ids.
     """
-    pairs = kept_terms(parsed, stopwords).select("term", "doc_id").distinct()
-    return pairs.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("df_estimate"))
+    terms = kept_terms(parsed, stopwords)
+    sketch = F.hll_sketch_agg("doc_id", DOCUMENT_SKETCH_LG_K)
+    return terms.groupBy("term").agg(F.hll_sketch_estimate(sketch).cast("double").alias("df_estimate"))
 
 
 # Counters kept per task by the heavy-hitter summary: every estimate is at

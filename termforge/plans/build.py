@@ -31,7 +31,7 @@ from termforge.plans.jobs import (
     document_length_text,
     term_frequency_text,
 )
-from termforge.session import path_exists
+from termforge.session import checkpoint_root, path_exists
 from termforge.sinks.files import write_table, write_text_lines
 from termforge.sources.corpus import corpus_quarantine, parse_corpus
 from termforge.sources.stopwords import StopList
@@ -67,6 +67,7 @@ def term_postings(tf_rows: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
         F.count(F.lit(1)).alias("df"),
     )
+    checkpoint_root(tf_rows.sparkSession)
     return per_term.orderBy("term").checkpoint(eager=True)
 
 
