@@ -1,5 +1,9 @@
 """One-pass estimates over a corpus: vocabulary size, document frequency,
-heavy-hitter terms and length quantiles."""
+heavy-hitter terms and length quantiles.
+
+Each is a mergeable sketch aggregated inside the JVM: tasks build partial
+sketches and only sketches are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -45,56 +49,25 @@ def approx_document_frequency(parsed: DataFrame, stopwords: StopList) -> DataFra
     return terms.groupBy("term").agg(F.hll_sketch_estimate(sketch).cast("double").alias("df_estimate"))
 
 
-# Counters kept per task by the heavy-hitter summary: every estimate is at
-# most total / (COUNTERS + 1) below the true count.
-HEAVY_HITTER_COUNTERS = 2000
-
-
-def misra_gries_summarizer(counters: int, compact_at: int):
-    """A function for ``mapInPandas`` folding one partition's terms into a
-    Misra-Gries summary of at most ``counters`` (term, count) rows.
-
-    It is built as a closure so that Spark ships it to Python workers by
-    value, with no import of this package needed there.
-    """
-
-    def summarize(batches):
-        import pandas as pd
+# Items tracked by the frequent-items sketch.  DataSketches bounds every
+# estimate by 3.5 * T / (map size), with a map of at least this many slots
+# rounded to a power of two: under 0.0005 * T, inside the promised 0.001 * T.
+HEAVY_HITTER_ITEMS = 10_000
 
-        summary = pd.Series(dtype="int64")
 
-        def shrink(s):
-            if len(s) <= counters:
-                return s
-            s = s.sort_values(ascending=False)
-            cut = s.iloc[counters]
-            s = s.iloc[:counters] - cut
-            return s[s > 0]
-
-        for batch in batches:
-            counts = batch["term"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > compact_at:
-                summary = shrink(summary)
-        summary = shrink(summary)
-        yield pd.DataFrame({"term": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_terms(parsed: DataFrame, stopwords: StopList, k: int = 100, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def approx_top_terms(parsed: DataFrame, stopwords: StopList, k: int = 100, items: int = HEAVY_HITTER_ITEMS) -> DataFrame:
     """The ``k`` most frequent terms with ``cf_estimate``, in one pass.
 
-    Every task folds its terms into a Misra-Gries summary of ``counters``
-    entries, which undercounts a term by at most the task's token count
-    divided by ``counters + 1``.  Summaries are mergeable by addition, so
-    the merged estimate is within total / (counters + 1) of the true count,
-    and the top ``k`` is taken from at most ``counters`` rows per task.
+    ``approx_top_k`` folds each task's terms into a DataSketches
+    frequent-items sketch of bounded size; sketches merge on the way to one
+    final sketch, so only ``items`` counters per task cross the network and
+    no term is ever grouped.
     """
     terms = kept_terms(parsed, stopwords, keep=[])
-    summaries = terms.mapInPandas(misra_gries_summarizer(counters, 4 * counters), "term string, count long")
-    merged = summaries.groupBy("term").agg(F.sum("count").cast("double").alias("cf_estimate"))
-    return merged.orderBy(F.col("cf_estimate").desc(), F.col("term")).limit(k)
+    top = terms.agg(F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(items)).alias("top"))
+    return top.select(F.explode("top").alias("x")).select(
+        F.col("x.item").alias("term"), F.col("x.count").cast("double").alias("cf_estimate")
+    )
 
 
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY.

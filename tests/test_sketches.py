@@ -42,11 +42,11 @@ def test_heavy_hitters_bounds(corpus):
     cf = {r.term: r.cf for r in collection_frequency(parsed, stops).collect()}
     total = sum(cf.values())
     c100 = sorted(cf.values(), reverse=True)[min(99, len(cf) - 1)]
-    # Four tasks each see more distinct terms than they keep counters for.
-    top = {r.term: r.cf_estimate for r in approx_top_terms(parsed.repartition(4), stops, k=100).collect()}
+    # A small sketch, so that it must drop counts on this corpus.
+    top = {r.term: r.cf_estimate for r in approx_top_terms(parsed.repartition(4), stops, k=100, items=1000).collect()}
     assert len(top) <= 100
     for term, estimate in top.items():
-        assert 0 <= cf[term] - estimate <= 0.001 * total
+        assert abs(cf[term] - estimate) <= 0.001 * total
     for term, count in cf.items():
         if count > c100 + 0.002 * total:
             assert term in top
