@@ -83,8 +83,13 @@ def term_frequency_job(lines: DataFrame, stopwords: StopList, output: str, quara
     """Count each term per document and write ``term@doc<TAB>tf`` lines in key order."""
     parsed = parse_corpus(lines)
     write_text_lines(term_frequency_text(corpus_term_frequencies(parsed, stopwords)), output, [F.col("_key")])
-    n_docs = int(parsed.count())
-    return JobReport(n_docs=n_docs, n_malformed=_quarantine(corpus_quarantine(lines), quarantine))
+    n_malformed = _quarantine(corpus_quarantine(lines), quarantine)
+    if n_malformed is None:
+        n_docs = int(parsed.count())
+    else:
+        # Counting all lines reads no text column, so N costs no second parse.
+        n_docs = int(lines.count()) - n_malformed
+    return JobReport(n_docs=n_docs, n_malformed=n_malformed)
 
 
 # ---- stage two ---------------------------------------------------------------

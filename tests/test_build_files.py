@@ -90,3 +90,14 @@ def test_threshold_job_over_text_files(spark, workdir):
     report = threshold_job_files(spark, f"{workdir}/values.txt", f"{workdir}/out", quarantine_path=f"{workdir}/q")
     assert folder_lines(f"{workdir}/out") == ["2002\t31", "2002\t40", "2003\t45"]
     assert report.n_read == 5 and report.n_malformed == 1
+
+
+def test_term_frequency_job_reports_n(spark, workdir):
+    from termforge.plans.jobs import term_frequency_job
+
+    lines = lines_df(spark, CORPUS)
+    with_quarantine = term_frequency_job(lines, STOPS, f"{workdir}/a", quarantine=f"{workdir}/q")
+    without = term_frequency_job(lines, STOPS, f"{workdir}/b")
+    assert with_quarantine.n_docs == without.n_docs == len(CORPUS) - 1
+    assert with_quarantine.n_malformed == 1
+    assert folder_lines(f"{workdir}/a") == folder_lines(f"{workdir}/b")
