@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termforge.functions.text import token_array
+from termforge.session import checkpoint_root
 from termforge.sources.stopwords import StopList
 
 
@@ -48,8 +49,10 @@ def document_length(docs: DataFrame, stopwords: StopList, text_col: str = "text"
     if stopwords.inline:
         return docs.select(*keep, kept_token_count(F.col(text_col), stopwords).alias("doc_len"))
     # A stop table too large to inline: count kept occurrences per row with a
-    # join, then restore rows that keep no token at all.
-    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    # join, then restore rows that keep no token at all.  The row ids are
+    # checkpointed so both uses see the same ids even if a task is rerun.
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.select(*keep, text_col).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     counts = (
         remove_stopwords(tokenize(keyed, text_col, ["_row"]), stopwords)
         .groupBy("_row")
