@@ -23,7 +23,15 @@ DELIMITER_RUN = "[ ,\";/'\\r\\n-]+"
 STANDARD_STOP_WORDS = ("the", "of", "and", "to", "in", "is", "de", "la", "der", "die")
 
 
-def token_array(text: Column | str) -> Column:
+def delimiter_run(delimiters: str) -> str:
+    """A Java pattern matching one or more of the given delimiter characters."""
+    if not delimiters:
+        raise ValueError("at least one delimiter is required")
+    escaped = "".join(f"\\x{{{ord(c):x}}}" for c in sorted(set(delimiters)))
+    return f"[{escaped}]+"
+
+
+def token_array(text: Column | str, delimiters: str = DELIMITERS) -> Column:
     """All tokens of ``text`` in order, repeats kept; NULL text gives an empty array.
 
     ``split`` on runs of delimiters leaves an empty string before a leading
@@ -31,4 +39,5 @@ def token_array(text: Column | str) -> Column:
     those, since a token is never empty.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.array_remove(F.split(F.coalesce(col, F.lit("")), DELIMITER_RUN), "")
+    pattern = DELIMITER_RUN if delimiters == DELIMITERS else delimiter_run(delimiters)
+    return F.array_remove(F.split(F.coalesce(col, F.lit("")), pattern), "")

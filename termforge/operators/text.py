@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termforge.functions.text import token_array
+from termforge.functions.text import DELIMITERS, token_array
 from termforge.session import checkpoint_root
 from termforge.sources.stopwords import StopList
 
 
-def tokenize(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None,
+             delimiters: str = DELIMITERS) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns (default ``doc_id``) and ``term``.
 
-    NULL or empty text gives no rows; tokens are never empty.
+    NULL or empty text gives no rows; tokens are never empty.  ``delimiters``
+    replaces the default delimiter characters.
     """
     keep = ["doc_id"] if keep is None else keep
-    return docs.select(*keep, F.explode(token_array(F.col(text_col))).alias("term"))
+    return docs.select(*keep, F.explode(token_array(F.col(text_col), delimiters)).alias("term"))
 
 
 def remove_stopwords(occurrences: DataFrame, stopwords: StopList | DataFrame) -> DataFrame:

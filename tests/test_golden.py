@@ -117,3 +117,9 @@ def test_term_in_every_document_has_idf_zero(spark):
     parsed = parse_corpus(lines_df(spark, ["1,a", "2,a"]))
     index = index_from_term_frequencies(term_frequency(kept_terms(parsed, StopList.of([]))), 2)
     assert index.first().idf == 0.0
+
+
+def test_custom_delimiters(spark):
+    docs = spark.createDataFrame([(1, "a.b c-d\\e]f")], "doc_id long, text string")
+    assert [r.term for r in tokenize(docs, delimiters=".\\]").collect()] == ["a", "b c-d", "e", "f"]
+    assert [r.term for r in tokenize(docs).collect()] == ["a.b", "c", "d\\e]f"]
