@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termforge.catalog.tables import table
-from termforge.operators.segments import merge_posting_segments, merge_tf_segments
+from termforge.operators.segments import merge_posting_segments, merge_tf_segments, segment_statistics
 from termforge.plans.build import index_from_stored_tf
 from termforge.plans.jobs import idf_job, index_text, postings_job
 from termforge.session import fresh_work_dir, spread
 from termforge.sinks.files import write_table
 from termforge.sources.stored import (
+    flag_postings,
     parse_postings,
     parse_term_frequencies,
     stored_postings_quarantine,
@@ -165,3 +166,20 @@ nl AS (SELECT term, count(*) AS n_lines FROM good GROUP BY term)
 SELECT s.term, list({'doc_id': s.doc_id, 'tf': s.tf} ORDER BY s.doc_id) AS postings, count(*) AS df, any_value(nl.n_lines) AS n_lines
 FROM sums s JOIN nl USING (term) GROUP BY s.term
 """
+
+
+def stored_segment_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored posting segment: lines, malformed lines, terms, postings, documents and longest line."""
+    return segment_statistics(flag_postings(_posting_lines(spark, tables_dir)))
+
+
+SEGMENT_STATISTICS_SQL = _POSTINGS_SQL_PREFIX + r""",
+seg AS (SELECT regexp_replace(file_name, '/[^/]*$', '') AS segment, * FROM v),
+per AS (SELECT segment, count(*) AS n_lines, count(*) FILTER (WHERE NOT coalesce(ok, false)) AS n_malformed,
+               coalesce(sum(len(ps)) FILTER (WHERE ok), 0) AS n_postings,
+               coalesce(max(len(ps)) FILTER (WHERE ok), 0) AS max_line_postings FROM seg GROUP BY segment),
+t AS (SELECT segment, count(DISTINCT term) AS n_terms FROM seg WHERE ok GROUP BY segment),
+d AS (SELECT segment, count(DISTINCT q.doc_id) AS n_documents FROM (SELECT segment, unnest(ps) AS q FROM seg WHERE ok) GROUP BY segment)
+SELECT per.segment, n_lines, n_malformed, coalesce(n_terms, 0) AS n_terms, n_postings, coalesce(n_documents, 0) AS n_documents, max_line_postings
+FROM per LEFT JOIN t USING (segment) LEFT JOIN d USING (segment)
+"""

@@ -77,6 +77,11 @@ def _posting_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def flag_postings(lines: DataFrame) -> DataFrame:
+    """Every posting line with ``term`` and ``postings`` (NULL when malformed)."""
+    return _posting_fields(lines)
+
+
 def parse_postings(lines: DataFrame) -> DataFrame:
     """Well-formed posting lines as ``term`` and ``postings``.
 
