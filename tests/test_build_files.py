@@ -101,3 +101,23 @@ def test_term_frequency_job_reports_n(spark, workdir):
     assert with_quarantine.n_docs == without.n_docs == len(CORPUS) - 1
     assert with_quarantine.n_malformed == 1
     assert folder_lines(f"{workdir}/a") == folder_lines(f"{workdir}/b")
+
+
+def test_integrity_checks_fail_on_disagreeing_outputs(spark, workdir):
+    import dataclasses
+
+    from termforge.plans.integrity import IntegrityError, integrity_checks
+    from termforge.sources.corpus import parse_corpus
+
+    built, _ = build(spark, f"{workdir}/ok")
+    parsed = parse_corpus(lines_df(spark, CORPUS))
+    assert all(r.ok for r in integrity_checks(spark, built, parsed).collect())
+    # A lengths folder that lost its first line no longer covers every corpus line.
+    short = f"{workdir}/short-lengths"
+    spark.createDataFrame([(l,) for l in folder_lines(built.paths["document_lengths"])[1:]], "value string") \
+        .coalesce(1).write.text(short)
+    broken = dataclasses.replace(built, paths={**built.paths, "document_lengths": short})
+    with pytest.raises(IntegrityError):
+        integrity_checks(spark, broken, parsed)
+    rows = {r.check_name: r.ok for r in integrity_checks(spark, broken, parsed, fail=False).collect()}
+    assert rows["lengths_cover_lines"] is False
