@@ -20,12 +20,32 @@ from termforge.operators.index import (
     inverse_document_frequency,
     index_from_term_frequencies,
 )
+from termforge.operators.filters import filter_above
+from termforge.operators.layout import cluster_by_term, sort_by_key, write_text
+from termforge.plans.build import build_index, index_build, index_build_files
+from termforge.plans.jobs import threshold_job, threshold_job_files
+from termforge.sources.corpus import read_corpus
+from termforge.sources.keyed_values import read_keyed_values
 from termforge.sources.stopwords import StopList, read_stopwords
+from termforge.sources.stored import read_postings, read_term_frequencies
 
 __all__ = [
     "STANDARD_STOP_WORDS",
     "StopList",
+    "build_index",
+    "cluster_by_term",
     "corpus_size",
+    "filter_above",
+    "index_build",
+    "index_build_files",
+    "read_corpus",
+    "read_keyed_values",
+    "read_postings",
+    "read_term_frequencies",
+    "sort_by_key",
+    "threshold_job",
+    "threshold_job_files",
+    "write_text",
     "document_frequency",
     "document_length",
     "index_from_term_frequencies",
