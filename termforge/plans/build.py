@@ -31,7 +31,7 @@ from termforge.plans.jobs import (
     document_length_text,
     term_frequency_text,
 )
-from termforge.session import checkpoint_root, path_exists
+from termforge.session import checkpoint_root, fresh_work_dir, path_exists
 from termforge.sinks.files import write_table, write_text_lines
 from termforge.sources.corpus import corpus_quarantine, parse_corpus
 from termforge.sources.stopwords import StopList
@@ -107,9 +107,14 @@ def index_build(
     def done(stage: str) -> bool:
         return resume and path_exists(spark, paths[stage])
 
+    tf_rows = None
     if not done("term_frequencies"):
-        text = term_frequency_text(corpus_term_frequencies(parsed, stopwords))
-        write_text_lines(text, tf_path, [F.col("_key")])
+        # The tf rows are written once as a table in the work folder; the
+        # text folder and the later stages read that table instead of
+        # re-parsing the text.
+        rows_path = write_table(corpus_term_frequencies(parsed, stopwords), fresh_work_dir(spark, "tf-rows"))
+        tf_rows = spark.read.parquet(rows_path)
+        write_text_lines(term_frequency_text(tf_rows), tf_path, [F.col("_key")])
     if stop_after == "term_frequencies":
         return IndexBuild(n_docs=int(parsed.count()), index=None, paths=paths, n_malformed=n_malformed)
 
@@ -121,7 +126,9 @@ def index_build(
     if stop_after == "document_lengths":
         return IndexBuild(n_docs=n_docs, index=None, paths=paths, n_malformed=n_malformed)
 
-    per_term = term_postings(parse_term_frequencies(_read_text(spark, tf_path)))
+    if tf_rows is None:
+        tf_rows = parse_term_frequencies(_read_text(spark, tf_path))
+    per_term = term_postings(tf_rows)
     if not done("postings"):
         write_text_lines(per_term.select(postings_line(F.col("term"), F.col("postings")).alias("line")), postings_path)
     if stop_after != "postings" and not done("index"):
