@@ -4,15 +4,21 @@
 
 1. term frequencies  -> ``term@doc<TAB>tf`` text, in key order
 2. document lengths  -> ``doc<TAB>length`` text, one line per corpus line
-3. postings          -> ``term<TAB> doc/tf ...`` text, from stage 1's folder
-4. index             -> ``term<TAB>doc/tf ... [ idf ] `` text, from stage 3's folder
-
-N, the number of well-formed corpus lines, is read from stage 2's folder (it
-holds exactly one line per well-formed corpus line), which avoids a third
-scan of the corpus.  Each stage publishes its folder atomically, so with
-``resume=True`` a restarted build skips the folders that exist and redoes
-only what is missing; the outputs are byte-identical to an uninterrupted
-run because every stage is a deterministic function of its inputs.
+3. postings          -> ``term<TAB> doc/tf ...`` text
+4. index             -> ``term<TAB>doc/tf ... [ idf ] `` text
+
+Stage 1 writes its (term, doc_id, tf) rows once as a Parquet table in the
+work folder; the text folder and stages 3 and 4 read that table.  A resumed
+run whose stage 1 finished earlier parses the published text folder
+instead.  Stages 3 and 4 and the returned index come from one per-term
+aggregation, sorted by term and checkpointed, so they need one shuffle and
+one sort between them.  N, the number of well-formed corpus lines, is read
+from stage 2's folder (it holds exactly one line per well-formed line),
+which avoids a third scan of the corpus.  Each stage publishes its folder
+atomically, so with ``resume=True`` a restarted build skips the folders that
+exist and redoes only what is missing; the outputs are byte-identical to an
+uninterrupted run because every stage is a deterministic function of its
+inputs.
 """
 
 from __future__ import annotations
@@ -86,9 +92,8 @@ def index_build(
 
     Without ``resume`` the build fails if any output folder exists.  With it,
     existing folders are taken as completed stages.  ``stop_after`` ends the
-    run after the named stage, leaving a build that ``resume`` can finish.
-    Stages after the first read the term-frequency folder, so a resumed
-    build needs nothing but the published folders.
+    run after the named stage, leaving a build that ``resume`` can finish;
+    a resumed build needs nothing but the published folders.
     """
     spark = lines.sparkSession
     paths = {"term_frequencies": tf_path, "document_lengths": lengths_path, "postings": postings_path, "index": index_path}
