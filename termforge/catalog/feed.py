@@ -37,8 +37,9 @@ def _feed(spark, tables_dir):
 def upsert_feed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a term-frequency table in step with the feed, one run per arrival quarter.
 
-    Each run upserts the documents changed in its quarter; a final run over
-    the whole feed again changes nothing.  Returns the table's (term, doc_id, tf).
+    Each run upserts the documents changed in its quarter; the store is then
+    snapshotted, and a final run over the whole feed changes nothing.
+    Returns the table's (term, doc_id, tf).
     """
     feed = _feed(spark, tables_dir)
     stop = stop_list(spark, tables_dir)
@@ -50,6 +51,8 @@ def upsert_feed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         for row in months:
             store.apply(feed.where(month == F.lit(row["m"])), stop)
+    # Snapshot the store, then rerun the whole feed: it must change nothing.
+    store.compact()
     store.apply(feed, stop)
     return store.term_frequencies()
 
