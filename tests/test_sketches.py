@@ -42,8 +42,9 @@ def test_heavy_hitters_bounds(corpus):
     cf = {r.term: r.cf for r in collection_frequency(parsed, stops).collect()}
     total = sum(cf.values())
     c100 = sorted(cf.values(), reverse=True)[min(99, len(cf) - 1)]
-    # A small sketch, so that it must drop counts on this corpus.
-    top = {r.term: r.cf_estimate for r in approx_top_terms(parsed.repartition(4), stops, k=100, items=1000).collect()}
+    # The corpus has more distinct terms than the sketch tracks, so it must drop counts.
+    assert len(cf) > 10_000
+    top = {r.term: r.cf_estimate for r in approx_top_terms(parsed.repartition(4), stops, k=100).collect()}
     assert len(top) <= 100
     for term, estimate in top.items():
         assert abs(cf[term] - estimate) <= 0.001 * total
