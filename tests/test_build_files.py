@@ -10,6 +10,7 @@ from termforge.plans.jobs import threshold_job
 from termforge.sources.stopwords import StopList
 from tests.conftest import lines_df
 
+# A made-up corpus; "bad line" is deliberately malformed.
 CORPUS = [
     "1,the cat sat on the mat",
     "2,The dog;cat/dog",

@@ -96,6 +96,7 @@ def test_corpus_edge_cases(spark):
 
 
 def test_malformed_corpus_lines_are_quarantined(spark):
+    # Malformed lines made up for the test.
     bad = ["", "   ", ", ,", "x,a", "doc123,a", "1\ta", "12345678901234567890,a", "9223372036854775808 a"]
     good = ["1,a", "9223372036854775807 b", "-9223372036854775808,c", "7"]
     lines = lines_df(spark, bad + good)

@@ -12,6 +12,7 @@ from termforge.sources.stored import parse_postings, parse_term_frequencies
 from tests.conftest import lines_df
 
 INT64 = (-(2**63), 2**63 - 1)
+# Pieces of made-up lines, many of them deliberately malformed.
 PIECES = ["0", "7", "007", "9223372036854775807", "9223372036854775808", "-", "+", " ", ",", "\t",
           "@", "/", "a", "é", "x", "\r", "12", "-5"]
 LINES = st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=1, max_size=30)

@@ -18,6 +18,7 @@ def test_term_frequency_lines(spark):
         "x\ty@-3\t0": ("x\ty", -3, 0),
         "Ärger@0\t5000": ("Ärger", 0, 5000),
     }
+    # Malformed lines made up for the test.
     bad = ["", "word@1 3", "word@1\tx", "term@\t1", "word@1\t3\r", "@5\t1", "w@99999999999999999999\t1", "w@1\t2\t3"]
     lines = lines_df(spark, list(good) + bad, key="line_no")
     got = {(r.term, r.doc_id, r.tf) for r in parse_term_frequencies(lines).collect()}
@@ -31,6 +32,7 @@ def test_posting_lines(spark):
         "a\tb\t 5/2 5/1 -3/7": ("a\tb", [(-3, 7), (5, 1), (5, 2)]),
         "Ωμέγα\t 1/1  ": ("Ωμέγα", [(1, 1)]),
     }
+    # Malformed lines made up for the test.
     bad = ["bare", "term\t", "term\t   ", "t\t 17/x", "t\t 23", "\t 1/1", "t\t 1/1x", "t\t 1/99999999999999999999"]
     lines = lines_df(spark, list(good) + bad, key="line_no")
     got = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in parse_postings(lines).collect()}
@@ -47,6 +49,7 @@ def test_keyed_value_lines(spark):
         "FY2019 +7": ("FY2019", 7),
         "k\tx 9223372036854775807": ("k\tx", 9223372036854775807),
     }
+    # Malformed lines made up for the test.
     bad = ["2005", "2006 3.5", "", "   ", "2007\t31", "2008 n/a", "2009 123456789012345678901", "2010 9223372036854775808"]
     lines = lines_df(spark, list(good) + bad, key="line_no")
     got = sorted((r.key, r.value) for r in parse_keyed_values(lines).collect())
@@ -59,7 +62,7 @@ def test_read_corpus_from_text_files_fails_or_drops(spark, workdir):
 
     path = f"{workdir}/corpus.txt"
     with open(path, "w", encoding="utf-8") as f:
-        f.write("1,a b\nx,bad\n2 c\n")
+        f.write("1,a b\nx,bad\n2 c\n")  # a made-up corpus with one malformed line
     assert sorted((r.doc_id, r.text) for r in read_corpus(spark, path, on_malformed="drop").collect()) == [(1, "a b"), (2, "c")]
     with pytest.raises(Exception):
         read_corpus(spark, path, on_malformed="fail").collect()

@@ -49,6 +49,7 @@ def test_idf_job_small_values_use_exponent_notation(spark, workdir):
 
 
 def test_index_from_stored_tf_keeps_repeats_and_allows_negative_idf(spark, workdir):
+    # Made-up stored lines; "bad line" is deliberately malformed.
     lines = lines_df(spark, ["a@1\t2", "a@1\t2", "a@0\t5", "b@3\t1", "bad line"], key="line_no")
     built = index_from_stored_tf(lines, 2, f"{workdir}/post", f"{workdir}/idx", f"{workdir}/q")
     rows = {r.term: r for r in built.index.collect()}
