@@ -299,7 +299,7 @@ def corpus_approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def corpus_approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated document frequency of every term."""
+    """Estimated document frequency of every term, from one mergeable sketch per term."""
     return approx_document_frequency(_parsed(spark, tables_dir), stop_list(spark, tables_dir))
 
 
