@@ -245,3 +245,40 @@ def documents_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DOCUMENTS_INDEX_SQL = INDEX_BUILD_FROM_TABLE_SQL
+
+
+def documents_layout_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents index in all five text layouts, read each back, and count mismatches.
+
+    Term frequencies, postings, the index and document lengths come from the
+    documents table; keyed values are the events above the threshold 30.
+    """
+    from termforge.operators.filters import filter_above
+    from termforge.plans.round_trip import layout_round_trip
+    from termforge.sinks.files import write_table
+    from termforge.sources.keyed_values import keyed_values_from_events
+
+    n = _n_docs(spark, tables_dir)
+    # Tokenise once: the index is aggregated from the stored tf rows.
+    tf = spark.read.parquet(write_table(_tf(spark, tables_dir), fresh_work_dir(spark, "layout-tf")))
+    index = index_from_term_frequencies(tf, n)
+    frames = {
+        "term_frequencies": tf,
+        "postings": index.select("term", "postings"),
+        "index": index,
+        "document_lengths": documents_document_length(spark, tables_dir),
+        "keyed_values": filter_above(keyed_values_from_events(table(spark, tables_dir, "events"))),
+    }
+    return layout_round_trip(frames, fresh_work_dir(spark, "layouts"))
+
+
+LAYOUT_ROUND_TRIP_SQL = _SQL_PREFIX + """,
+kv AS (SELECT user_id FROM events
+       WHERE user_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND isfinite(value)
+         AND value >= -9223372036854775808.0 AND value < 9223372036854775808.0 AND floor(value) > 30)
+SELECT 'term_frequencies' AS layout, count(*) AS n_written, count(*) AS n_read, 0::BIGINT AS n_mismatched FROM freq
+UNION ALL SELECT 'postings', count(*), count(*), 0 FROM dfs
+UNION ALL SELECT 'index', count(*), count(*), 0 FROM dfs
+UNION ALL SELECT 'document_lengths', count(*), count(*), 0 FROM documents
+UNION ALL SELECT 'keyed_values', count(*), count(*), 0 FROM kv
+"""

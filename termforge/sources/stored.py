@@ -98,3 +98,20 @@ def stored_postings_quarantine(lines: DataFrame) -> DataFrame:
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
     """Typed posting lists from stored text files; malformed lines left out."""
     return parse_postings(read_lines(spark, path))
+
+
+# The tail of an index line: " [ ", the idf as Java prints a double, " ] ".
+INDEX_TAIL = "^(.*) \\[ (-?[0-9]+\\.[0-9]+(E-?[0-9]+)?) \\] \\z"
+
+
+def parse_index_lines(lines: DataFrame) -> DataFrame:
+    """Index lines ``term<TAB>doc/tf ... [ idf ] `` as ``term``, ``postings``, ``idf``.
+
+    The part before the idf tail is read as a posting line; lines that do
+    not parse give no row.
+    """
+    body = F.regexp_extract(F.col("line"), "(?s)" + INDEX_TAIL, 1)
+    idf = F.regexp_extract(F.col("line"), "(?s)" + INDEX_TAIL, 2)
+    split = lines.select("*", body.alias("_body"), idf.alias("_idf")).where(F.col("_idf") != "")
+    parsed = parse_postings(split.drop("line").withColumnRenamed("_body", "line"))
+    return parsed.withColumn("idf", F.col("_idf").cast("double")).drop("_idf")
