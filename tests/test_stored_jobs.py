@@ -57,3 +57,18 @@ def test_index_from_stored_tf_keeps_repeats_and_allows_negative_idf(spark, workd
     assert rows["a"].df == 3 and rows["a"].idf < 0
     assert built.n_malformed == 1
     assert sorted(r.value for r in spark.read.text(f"{workdir}/post").collect()) == ["a\t 0/5 1/2 1/2  ", "b\t 3/1  "]
+
+
+def test_index_lines_read_back(spark):
+    from termforge.sources.stored import parse_index_lines
+
+    # Made-up index lines; the last two are deliberately malformed.
+    lines = lines_df(spark, [
+        "cat\t1/1 2/1 10/1  [ 0.5108256237659907 ] ",
+        "a b\t5/2  [ 9.0E-4 ] ",
+        "n\t3/1  [ -0.5 ] ",
+        "bad [ x ] ",
+        "t\t1/1 [ 0.1 ]",
+    ], key="line_no")
+    got = {r.term: ([(p.doc_id, p.tf) for p in r.postings], r.idf) for r in parse_index_lines(lines).collect()}
+    assert got == {"cat": ([(1, 1), (2, 1), (10, 1)], 0.5108256237659907), "a b": ([(5, 2)], 9.0e-4), "n": ([(3, 1)], -0.5)}
