@@ -122,3 +122,26 @@ def test_integrity_checks_fail_on_disagreeing_outputs(spark, workdir):
         integrity_checks(spark, broken, parsed)
     rows = {r.check_name: r.ok for r in integrity_checks(spark, broken, parsed, fail=False).collect()}
     assert rows["lengths_cover_lines"] is False
+
+
+def test_build_from_text_files(spark, workdir):
+    from termforge.plans.build import index_build_files
+    from termforge.sources.stopwords import read_stopwords
+
+    import os
+
+    os.makedirs(f"{workdir}/corpus")
+    with open(f"{workdir}/corpus/part-0.txt", "w", encoding="utf-8") as f:
+        f.write("1,the cat sat\n2 The dog;cat\n")
+    with open(f"{workdir}/corpus/part-1.txt", "w", encoding="utf-8") as f:
+        f.write("1,cat again\nbad line\n")  # made-up lines; the second is malformed
+    with open(f"{workdir}/stop.txt", "w", encoding="utf-8") as f:
+        f.write("the\nthe\non \n\n")
+    assert sorted(r.term for r in read_stopwords(spark, f"{workdir}/stop.txt").collect()) == ["", "on ", "the"]
+    out = [f"{workdir}/out/{n}" for n in ("tf", "postings", "index", "lengths")]
+    built = index_build_files(spark, f"{workdir}/corpus", f"{workdir}/stop.txt", *out,
+                              quarantine_path=f"{workdir}/out/q")
+    assert built.n_docs == 3 and built.n_malformed == 1
+    assert folder_lines(out[0]) == ["The@2\t1", "again@1\t1", "cat@1\t2", "cat@2\t1", "dog@2\t1", "sat@1\t1"]
+    assert "cat\t 1/2 2/1  " in folder_lines(out[1])
+    assert sorted(folder_lines(out[3])) == ["1\t2", "1\t2", "2\t3"]
