@@ -10,6 +10,7 @@ from termforge.sources.stopwords import StopList
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of the table folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -19,6 +20,7 @@ def documents(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus lines table (file_name, byte_offset, line), spread over the cluster."""
     return spread(table(spark, tables_dir, "corpus_lines"), "file_name", "byte_offset")
 
 

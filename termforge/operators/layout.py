@@ -30,6 +30,7 @@ def packed_key(term: Column, doc_id: Column) -> Column:
 
 
 def tf_line(term: Column, doc_id: Column, tf: Column) -> Column:
+    """``term@doc<TAB>tf``."""
     return F.concat(packed_key(term, doc_id), F.lit("\t"), decimal_text(tf))
 
 
@@ -42,18 +43,22 @@ def _posting_words(postings: Column) -> Column:
 
 
 def postings_line(term: Column, postings: Column) -> Column:
+    """``term<TAB> doc/tf doc/tf `` plus one more space."""
     return F.concat(term, F.lit("\t "), _posting_words(postings), F.lit(" "))
 
 
 def index_line(term: Column, postings: Column, idf: Column) -> Column:
+    """``term<TAB>doc/tf doc/tf  [ idf ] ``."""
     return F.concat(term, F.lit("\t"), _posting_words(postings), F.lit(" [ "), double_text(idf), F.lit(" ] "))
 
 
 def length_line(doc_id: Column, doc_len: Column) -> Column:
+    """``doc<TAB>length``."""
     return F.concat(decimal_text(doc_id), F.lit("\t"), decimal_text(doc_len))
 
 
 def keyed_line(key: Column, value: Column) -> Column:
+    """``key<TAB>value``."""
     return F.concat(key, F.lit("\t"), decimal_text(value))
 
 

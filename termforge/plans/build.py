@@ -164,6 +164,8 @@ def index_build_files(
 
 @dataclass
 class TableIndex:
+    """The result of a build from a table: N and the three stored tables, read back."""
+
     n_docs: int
     index: DataFrame
     term_frequencies: DataFrame

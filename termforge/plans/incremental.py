@@ -36,7 +36,10 @@ class AlreadyAppended(ValueError):
 
 
 class AppendableIndex(_BatchFolders):
+    """An index stored as batch folders of term frequencies, merged on read."""
+
     def ingested_files(self) -> DataFrame:
+        """The file names of every appended batch."""
         return self.read("files", FILES)
 
     def append(self, lines: DataFrame, stopwords: StopList) -> int:
@@ -57,6 +60,7 @@ class AppendableIndex(_BatchFolders):
         return batch_id
 
     def n_docs(self) -> int:
+        """N: the well-formed lines of every appended batch."""
         total = self.read("lines", LINES).agg(F.sum("n_lines")).first()[0]
         return int(total or 0)
 
@@ -64,9 +68,11 @@ class AppendableIndex(_BatchFolders):
         return self.read("term_frequencies", TF, upto).groupBy("term", "doc_id").agg(F.sum("tf").cast("bigint").alias("tf"))
 
     def term_frequencies(self) -> DataFrame:
+        """(term, doc_id, tf) summed over all batches."""
         return self._tf()
 
     def index(self) -> DataFrame:
+        """(term, postings, df, idf) over all batches."""
         return index_from_term_frequencies(self.term_frequencies(), self.n_docs())
 
     def merged_parts(self, upto: int) -> dict[str, DataFrame]:

@@ -52,6 +52,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     return bool(_fs(spark, path).exists(_jvm_path(spark, path)))
 
 

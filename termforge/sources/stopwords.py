@@ -46,6 +46,7 @@ class StopList:
 
     @staticmethod
     def of(words) -> "StopList":
+        """A stop list of the given entries, repeats collapsed."""
         return StopList(entries=tuple(sorted(set(words))))
 
     @staticmethod
@@ -59,6 +60,7 @@ class StopList:
 
     @staticmethod
     def from_lines(lines: DataFrame) -> "StopList":
+        """Build from a stop file read as lines (one entry per line, taken whole)."""
         return StopList.from_table(stopwords_from_lines(lines))
 
     @property
