@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -42,7 +43,7 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.table = PieceTable(self._encode)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, array] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.table.ids([self._pieces(t) for t in texts])
@@ -53,7 +54,7 @@ class WordTokenizer:
             text = text.encode().lower().decode()
         return text.replace("\n", " ").split(" ")
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
+    def _encode(self, pieces: list[str]) -> list[array]:
         """Ids of distinct pieces; one mark behind a letter is looked up by itself.
 
         A word of small letters goes straight to the library's merge model, as
@@ -66,9 +67,10 @@ class WordTokenizer:
             new = list({w for part in parts for w in part})
         plain = [w for w in new if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
         for word in plain:
-            self.words[word] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))]
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
+            self.words[word] = array("i", [t.id for t in tokens])
         rest = list(set(new) - self.words.keys())
-        self.words.update(zip(rest, (e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        self.words.update(zip(rest, (array("i", e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
         return [self.words[p[0]] if len(p) == 1 else self.words[p[0]] + self.words[p[1]] for p in parts]
 
 
