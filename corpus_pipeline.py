@@ -15,7 +15,7 @@ from termforge.catalog.tables import table
 from termforge.llm.bpe_lexicon import build_lexicon, encode_documents
 from termforge.llm.decontamination import drop_contaminated
 from termforge.llm.near_duplicates import deduplicate
-from termforge.llm.quality_rules import MEASURES, VERDICT, judge_quality, learn_references, measure_quality
+from termforge.llm.quality_rules import judge_quality, learn_references, measure_quality
 from termforge.llm.queries import THRESHOLD, tokenizer_file
 from termforge.llm.toxicity import score_toxicity, train_toxicity
 from termforge.llm.work import saved
@@ -23,8 +23,9 @@ from termforge.llm.work import saved
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    measured = saved(measure_quality(docs), "measured-documents")
-    return judge_quality(measured, learn_references(measured)).where("kept").drop(*MEASURES, *VERDICT)
+    whole = docs.select("text", "lang", F.struct(*docs.columns).alias("document"))
+    measured = saved(measure_quality(whole), "measured-documents")
+    return judge_quality(measured, learn_references(measured)).where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
