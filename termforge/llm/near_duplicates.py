@@ -78,7 +78,9 @@ def similar_pairs(distinct: DataFrame) -> DataFrame:
     """
     high = F.shiftrightunsigned("bits", 32)
     low = F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF))
-    keys = distinct.select("bits", F.explode(F.concat(
+    # Few bytes become 64 rows each, so they are dealt out before, not merged into one task.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    keys = spread.select("bits", F.explode(F.concat(
         _variants(high, 32, 0), _variants(low, 32, 32))).alias("key"))
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = saved(keys.join(sizes, "key"), "shared-variants")
