@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termforge.functions.text import DELIMITERS, token_array
-from termforge.session import checkpoint_root
 from termforge.sources.stopwords import StopList
 
 
@@ -30,8 +29,8 @@ def remove_stopwords(occurrences: DataFrame, stopwords: StopList | DataFrame) ->
 def kept_terms(docs: DataFrame, stopwords: StopList, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Tokenise and remove stop words in one generated step.
 
-    With an inline stop list the filter runs inside the same whole-stage
-    code as the explode, so no join or shuffle is added.
+    The filter runs inside the same whole-stage code as the explode, so no
+    join or shuffle is added.
     """
     return remove_stopwords(tokenize(docs, text_col, keep), stopwords)
 
@@ -48,19 +47,4 @@ def document_length(docs: DataFrame, stopwords: StopList, text_col: str = "text"
     text, empty text and text of only delimiters or stop words give 0.
     """
     keep = ["doc_id"] if keep is None else keep
-    if stopwords.inline:
-        return docs.select(*keep, kept_token_count(F.col(text_col), stopwords).alias("doc_len"))
-    # A stop table too large to inline: count kept occurrences per row with a
-    # join, then restore rows that keep no token at all.  The row ids are
-    # checkpointed so both uses see the same ids even if a task is rerun.
-    checkpoint_root(docs.sparkSession)
-    keyed = docs.select(*keep, text_col).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    counts = (
-        remove_stopwords(tokenize(keyed, text_col, ["_row"]), stopwords)
-        .groupBy("_row")
-        .agg(F.count("*").alias("doc_len"))
-    )
-    return (
-        keyed.join(counts, "_row", "left")
-        .select(*keep, F.coalesce("doc_len", F.lit(0)).cast("bigint").alias("doc_len"))
-    )
+    return docs.select(*keep, kept_token_count(F.col(text_col), stopwords).alias("doc_len"))

@@ -13,13 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termforge.session import bounded_rows
 from termforge.sources.text_files import read_lines
 
-# Stop lists up to this many entries are applied as an in-memory hash set
-# inside each task; larger ones fall back to an anti-join.
-MAX_INLINE_STOP_ENTRIES = 100_000
-
 
 def stopwords_from_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct ``line`` value, as column ``term``."""
@@ -33,16 +28,14 @@ def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StopList:
-    """A set of stop entries, held either as literals or as a table.
+    """A set of stop entries, held as literals whatever their number.
 
-    Small lists (the usual case) become a literal set, which Spark evaluates
-    as a hash lookup inside generated code with no join and no shuffle.  A
-    list too large to hold in memory stays a table and is applied with a
-    left anti-join.
+    Spark evaluates them as a hash lookup inside generated code, with no join
+    and no shuffle. A stop list is written by people and does not grow with
+    the corpus, so it fits every task.
     """
 
-    entries: tuple[str, ...] | None = None
-    table: DataFrame | None = None
+    entries: tuple[str, ...] = ()
 
     @staticmethod
     def of(words) -> "StopList":
@@ -51,33 +44,22 @@ class StopList:
 
     @staticmethod
     def from_table(stop_terms: DataFrame) -> "StopList":
-        """Build from a DataFrame with a ``term`` column, checking its size."""
+        """Build from a DataFrame with a ``term`` column; NULL is no entry."""
         distinct = stop_terms.select("term").where(F.col("term").isNotNull()).distinct()
-        rows = bounded_rows(distinct, MAX_INLINE_STOP_ENTRIES)
-        if rows is None:
-            return StopList(table=distinct)
-        return StopList(entries=tuple(sorted(r.term for r in rows)))
+        return StopList.of(r.term for r in distinct.collect())
 
     @staticmethod
     def from_lines(lines: DataFrame) -> "StopList":
         """Build from a stop file read as lines (one entry per line, taken whole)."""
         return StopList.from_table(stopwords_from_lines(lines))
 
-    @property
-    def inline(self) -> bool:
-        return self.entries is not None
-
     def is_kept(self, term: Column) -> Column:
-        """True where ``term`` is not a stop entry (inline lists only)."""
-        if not self.inline:
-            raise ValueError("a stop table must be applied with remove_from")
+        """True where ``term`` is not a stop entry."""
         if not self.entries:
             return F.lit(True)
         return ~term.isin(list(self.entries))
 
     def is_stop(self, term: Column) -> Column:
-        if not self.inline:
-            raise ValueError("a stop table must be applied with remove_from")
         if not self.entries:
             return F.lit(False)
         return term.isin(list(self.entries))
@@ -90,7 +72,4 @@ class StopList:
 
     def remove_from(self, occurrences: DataFrame, term_col: str = "term") -> DataFrame:
         """Drop rows of ``occurrences`` whose ``term_col`` is a stop entry."""
-        if self.inline:
-            return occurrences.where(self.is_kept(F.col(term_col)))
-        stop = self.table.select(F.col("term").alias(term_col))
-        return occurrences.join(stop, on=term_col, how="left_anti")
+        return occurrences.where(self.is_kept(F.col(term_col)))

@@ -17,7 +17,7 @@ def stream_feed_index(feed_stream: DataFrame, store: FeedIndex, stopwords: StopL
     only its newest revision counts, deletes and replacements retract the
     old revision's terms at read time, and late older revisions are ignored.
     """
-    return start_batches(feed_stream, lambda df, bid: store.apply(df, stopwords, batch_id=bid), checkpoint,
+    return start_batches(feed_stream, lambda df, delivery: store.apply(df, stopwords, batch_id=delivery), checkpoint,
                          store=store, **trigger)
 
 
@@ -31,5 +31,5 @@ def stream_windowed_term_counts(
     anti-joined away.  No watermark drops late rows, since every revision
     must count.
     """
-    return start_batches(feed_stream, lambda df, bid: store.apply(df, stopwords, batch_id=bid), checkpoint,
+    return start_batches(feed_stream, lambda df, delivery: store.apply(df, stopwords, batch_id=delivery), checkpoint,
                          store=store, **trigger)

@@ -49,10 +49,10 @@ CORPUS_QUARANTINE = "file_name string, byte_offset bigint, line string"
 def stream_corpus_ingest(lines_stream: DataFrame, store: BatchTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Parse arriving corpus lines into ``corpus``; malformed lines go to ``quarantine``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, delivery: str) -> None:
         batch = batch.persist()
         try:
-            store.publish(batch_id, {
+            store.publish(delivery, {
                 "corpus": parse_corpus(batch).select("file_name", "byte_offset", "doc_id", "text"),
                 "quarantine": corpus_quarantine(batch).select("file_name", "byte_offset", "line"),
             })
@@ -69,10 +69,10 @@ VALUES_QUARANTINE = "file_name string, line_no bigint, line string"
 def stream_threshold(lines_stream: DataFrame, store: BatchTable, checkpoint: str, threshold: int = THRESHOLD, **trigger) -> StreamingQuery:
     """Emit every arriving keyed value above ``threshold`` once, into ``above``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, delivery: str) -> None:
         batch = batch.persist()
         try:
-            store.publish(batch_id, {
+            store.publish(delivery, {
                 "above": filter_above(parse_keyed_values(batch), threshold).select("file_name", "line_no", "key", "value"),
                 "quarantine": keyed_values_quarantine(batch).select("file_name", "line_no", "line"),
             })
@@ -95,11 +95,11 @@ def stream_index_from_files(lines_stream: DataFrame, store: BatchTable, stopword
     reflect all lines received.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, delivery: str) -> None:
         batch = batch.persist()
         try:
             parsed = parse_corpus(batch)
-            store.publish(batch_id, {
+            store.publish(delivery, {
                 "term_frequencies": corpus_term_frequencies(parsed, stopwords),
                 "lines": parsed.agg(F.count(F.lit(1)).alias("n_lines")),
                 "quarantine": corpus_quarantine(batch).select("file_name", "byte_offset", "line"),

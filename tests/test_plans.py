@@ -31,13 +31,12 @@ def test_document_length_is_a_projection(spark):
     assert "Exchange" not in text and "Python" not in text
 
 
-def test_large_stop_tables_fall_back_to_an_anti_join(spark):
-    stops = StopList(table=spark.createDataFrame([("a",)], "term string"))
-    docs = spark.createDataFrame([(1, "a b a c")], "doc_id long, text string")
-    text = plan(kept_terms(docs, stops))
-    assert "LeftAnti" in text
-    assert sorted(r.term for r in kept_terms(docs, stops).collect()) == ["b", "c"]
-    assert document_length(docs, stops).first().doc_len == 2
+def test_stop_lists_of_any_size_filter_alike(spark):
+    table = spark.range(100_001).selectExpr("concat('stop', id) AS term").union(spark.createDataFrame([("a",)], "term string"))
+    docs = spark.createDataFrame([(1, "a b a c stop7 stop100000")], "doc_id long, text string")
+    for stops in (StopList.from_table(table), StopList.of(["a", "stop7", "stop100000"])):
+        assert sorted(r.term for r in kept_terms(docs, stops).collect()) == ["b", "c"]
+        assert document_length(docs, stops).first().doc_len == 2
 
 
 def test_filter_above_has_no_shuffle_and_pushes_down(spark, tables):
