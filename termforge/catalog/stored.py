@@ -97,7 +97,7 @@ def stored_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage two over stored term-frequency files: one posting line per term."""
     work = fresh_work_dir(spark, "postings-job")
     postings_job(_tf_lines(spark, tables_dir), f"{work}/out", f"{work}/quarantine")
-    return spark.read.text(f"{work}/out").withColumnRenamed("value", "line")
+    return spark.read.text(f"{work}/out", lineSep="\n").withColumnRenamed("value", "line")
 
 
 POSTINGS_JOB_SQL = _TF_SQL_PREFIX + r"""

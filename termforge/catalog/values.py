@@ -50,7 +50,7 @@ def run_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep every keyed value above 30 and write ``key<TAB>value`` lines; returns the written lines."""
     work = fresh_work_dir(spark, "threshold-job")
     threshold_job(_value_lines(spark, tables_dir), f"{work}/out", THRESHOLD, f"{work}/quarantine")
-    return spark.read.text(f"{work}/out").withColumnRenamed("value", "line")
+    return spark.read.text(f"{work}/out", lineSep="\n").withColumnRenamed("value", "line")
 
 
 THRESHOLD_JOB_SQL = _SQL_PREFIX + "SELECT key || chr(9) || value AS line FROM good WHERE value > 30"

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from termforge.operators.layout import cluster_by_term, sort_by_key
-from termforge.operators.search import docs_with_all_terms, ranked_search, term_lookup, top_terms_by_df, top_terms_per_document
+from termforge.operators.search import docs_with_all_terms, rank_with_ties, ranked_search, term_lookup, top_terms_by_df, top_terms_per_document
 from termforge.operators.segments import merge_posting_segments, merge_tf_segments
 from termforge.operators.stats import (
     collection_frequency,
@@ -113,3 +113,10 @@ def test_threshold_counts(spark):
     values = spark.createDataFrame([("2002", 31), ("2002", 30), ("FY2019", 45), ("2019", -2)], "key string, value long")
     got = sorted(tuple(r) for r in threshold_counts_per_key(values).collect())
     assert got == [("2002", 2, 1, 31), ("2019", 1, 0, -2), ("FY2019", 1, 1, 45)]
+
+
+def test_values_tie_within_one_part_in_a_million_million(spark):
+    rows = [("x", 3, 1.0), ("x", 2, 1.0 + 5e-13), ("x", 1, 1.0 - 5e-12), ("y", 9, 2.0), ("y", 1, 2.0 + 5e-12)]
+    frame = spark.createDataFrame(rows, "g string, id long, v double")
+    found = sorted((r.g, r["rank"], r.id) for r in rank_with_ties(frame, "v", "id", ["g"]).collect())
+    assert found == [("x", 1, 2), ("x", 2, 3), ("x", 3, 1), ("y", 1, 1), ("y", 2, 9)]
