@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termforge.catalog.tables import stop_list, table
 from termforge.operators.index import idf_column
 from termforge.operators.text import kept_terms
+from termforge.plans.feed_changes import posting_changes
 from termforge.plans.feed_store import FeedIndex, WindowedTermCounts
-from termforge.session import bounded_rows, fresh_work_dir
+from termforge.session import fresh_work_dir
 from termforge.sources.feed import current_documents
 from termforge.streaming.feed import stream_feed_index, stream_windowed_term_counts
 from termforge.streaming.runner import run_to_end, stream_parquet
@@ -26,14 +27,25 @@ freq AS (SELECT term, doc_id, count(*) AS tf FROM kept GROUP BY term, doc_id),
 n AS (SELECT count(*) AS n_docs FROM cur)
 """
 
-# Most arrival quarters applied as separate runs, as periodic runs would apply them.
-MAX_FEED_RUNS = 10_000
-
 
 def _feed(spark, tables_dir):
     return table(spark, tables_dir, "doc_feed")
 
 
+def arrival_quarters(feed: DataFrame) -> list[tuple[Column, Column]]:
+    """Start and end of every quarter from the feed's first arrival to its last.
+
+    They are plain values of the column's own type, so a filter by them
+    reaches the scan, which skips row groups of other quarters.
+    """
+    arrived = feed.schema["received_at"].dataType
+    first = F.date_trunc("quarter", F.min("received_at"))
+    starts = feed.agg(F.sequence(first, F.max("received_at").cast("timestamp"), F.expr("interval 3 months")).alias("s"))
+    rows = starts.select(F.explode("s").alias("s")).select(
+        F.col("s").cast("string"), (F.col("s") + F.expr("interval 3 months")).cast("string").alias("e"))
+    return [(F.lit(r.s).cast(arrived), F.lit(r.e).cast(arrived)) for r in rows.collect()]
+
+
 def upsert_feed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a term-frequency table in step with the feed, one run per arrival quarter.
 
@@ -44,13 +56,8 @@ def upsert_feed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _feed(spark, tables_dir)
     stop = stop_list(spark, tables_dir)
     store = FeedIndex(spark, fresh_work_dir(spark, "feed-index"))
-    month = F.date_trunc("quarter", "received_at")
-    months = bounded_rows(feed.select(month.alias("m")).distinct().orderBy("m"), MAX_FEED_RUNS)
-    if months is None:
-        store.apply(feed, stop)
-    else:
-        for row in months:
-            store.apply(feed.where(month == F.lit(row["m"])), stop)
+    for start, end in arrival_quarters(feed):
+        store.apply(feed.where((F.col("received_at") >= start) & (F.col("received_at") < end)), stop)
     # Snapshot the store, then rerun the whole feed: it must change nothing.
     store.compact()
     store.apply(feed, stop)
@@ -82,6 +89,23 @@ SELECT term, df, ln((SELECT count(*) FROM cur)::DOUBLE / df) AS idf FROM dfs
 """
 
 
+def feed_index_changes(spark: SparkSession, tables_dir: str, since: str = DEFAULT_AS_OF) -> DataFrame:
+    """(term, doc_id, old_tf, new_tf) of every posting that changed after ``since``, to update a copy of the index."""
+    return posting_changes(_feed(spark, tables_dir), since, stop_list(spark, tables_dir))
+
+
+INDEX_CHANGES_SQL = _SQL_PREFIX + r""",
+f0 AS (SELECT * FROM doc_feed WHERE received_at <= TIMESTAMP '2026-04-01 00:00:00'),
+latest0 AS (SELECT doc_id, max(revision) AS revision FROM f0 GROUP BY doc_id),
+cur0 AS (SELECT DISTINCT f0.doc_id, f0.revision, coalesce(f0.text, '') AS text FROM f0 JOIN latest0 USING (doc_id, revision)
+         WHERE f0.op <> 'delete'),
+tok0 AS (SELECT doc_id, unnest(regexp_extract_all(text, '[^ ,";/''\r\n-]+')) AS term FROM cur0),
+freq0 AS (SELECT term, doc_id, count(*) AS tf FROM tok0 WHERE term NOT IN (SELECT term FROM stop) GROUP BY term, doc_id)
+SELECT term, doc_id, coalesce(freq0.tf, 0) AS old_tf, coalesce(freq.tf, 0) AS new_tf
+FROM freq0 FULL JOIN freq USING (term, doc_id) WHERE coalesce(freq0.tf, 0) <> coalesce(freq.tf, 0)
+"""
+
+
 def _run_feed_stream(spark, tables_dir, store_cls, starter):
     work = fresh_work_dir(spark, "feed-stream")
     store = store_cls(spark, f"{work}/store")
