@@ -25,10 +25,11 @@ from termforge.operators.sketches import (
 from termforge.plans.build import index_build
 from termforge.plans.incremental import AlreadyAppended, AppendableIndex
 from termforge.plans.integrity import integrity_checks
-from termforge.plans.jobs import corpus_term_frequencies, document_length_job, term_frequency_job
+from termforge.plans.jobs import corpus_term_frequencies, document_length_job, idf_job, postings_job, term_frequency_job
 from termforge.session import fresh_work_dir
 from termforge.sources.corpus import corpus_quarantine, flag_corpus, parse_corpus
 from termforge.sources.stopwords import stopwords_from_lines
+from termforge.sources.text_files import read_lines
 
 # Shared DuckDB prefix: stop entries, parsed lines, tokens, kept tokens, tf, N, index.
 _SQL_PREFIX = r"""
@@ -129,7 +130,7 @@ def corpus_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stage one: write ``term@doc<TAB>tf`` lines in key order; returns the written lines."""
     work = fresh_work_dir(spark, "tf-job")
     term_frequency_job(_lines(spark, tables_dir), stop_list(spark, tables_dir), f"{work}/out", f"{work}/quarantine")
-    return spark.read.text(f"{work}/out").withColumnRenamed("value", "line")
+    return spark.read.text(f"{work}/out", lineSep="\n").withColumnRenamed("value", "line")
 
 
 TERM_FREQUENCY_JOB_SQL = _SQL_PREFIX + "SELECT term || '@' || doc_id || chr(9) || tf AS line FROM freq"
@@ -139,12 +140,38 @@ def corpus_document_length_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Stage four: write one ``doc<TAB>length`` line per corpus line; returns the written lines."""
     work = fresh_work_dir(spark, "length-job")
     document_length_job(_lines(spark, tables_dir), stop_list(spark, tables_dir), f"{work}/out")
-    return spark.read.text(f"{work}/out").withColumnRenamed("value", "line")
+    return spark.read.text(f"{work}/out", lineSep="\n").withColumnRenamed("value", "line")
 
 
 DOCUMENT_LENGTH_JOB_SQL = _SQL_PREFIX + "SELECT doc_id || chr(9) || doc_len AS line FROM lens"
 
 
+def run_index_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four stages as separate jobs that hand over text folders; one row per stage with its line counts."""
+    lines, stop = _lines(spark, tables_dir), stop_list(spark, tables_dir)
+    work = fresh_work_dir(spark, "index-stages")
+    tf = term_frequency_job(lines, stop, f"{work}/term_frequencies")
+    reports = {
+        "term_frequencies": tf,
+        "postings": postings_job(read_lines(spark, f"{work}/term_frequencies"), f"{work}/postings"),
+        "index": idf_job(read_lines(spark, f"{work}/postings"), tf.n_docs, f"{work}/index"),
+        "document_lengths": document_length_job(lines, stop, f"{work}/document_lengths"),
+    }
+    rows = [(stage, r.n_read, r.n_malformed, r.n_written, tf.n_docs) for stage, r in reports.items()]
+    return spark.createDataFrame(
+        rows, "stage string, lines_read bigint, malformed bigint, lines_written bigint, n_docs bigint")
+
+
+INDEX_STAGES_SQL = _SQL_PREFIX + """,
+c AS (SELECT (SELECT count(*) FROM corpus_lines) AS lines, (SELECT count(*) FROM malformed) AS bad,
+             (SELECT count(*) FROM freq) AS tf, (SELECT count(*) FROM ix) AS terms, (SELECT n_docs FROM n) AS n_docs)
+SELECT 'term_frequencies' AS stage, lines AS lines_read, bad AS malformed, tf AS lines_written, n_docs FROM c
+UNION ALL SELECT 'postings', tf, 0, terms, n_docs FROM c
+UNION ALL SELECT 'index', terms, 0, terms, n_docs FROM c
+UNION ALL SELECT 'document_lengths', lines, bad, n_docs, n_docs FROM c
+"""
+
+
 def corpus_index_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the index, then check that its outputs agree; fails if a check fails."""
     built = _build(spark, tables_dir)

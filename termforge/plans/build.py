@@ -2,19 +2,19 @@
 
 ``index_build`` runs the four stages over corpus lines and a stop list:
 
-1. term frequencies  -> ``term@doc<TAB>tf`` text, in key order
-2. document lengths  -> ``doc<TAB>length`` text, one line per corpus line
+1. document lengths  -> ``doc<TAB>length`` text, one line per corpus line
+2. term frequencies  -> ``term@doc<TAB>tf`` text, in key order
 3. postings          -> ``term<TAB> doc/tf ...`` text
 4. index             -> ``term<TAB>doc/tf ... [ idf ] `` text
 
-Stage 1 writes its (term, doc_id, tf) rows once as a Parquet table in the
+Stage 1 reads the corpus once for the lengths, N and the quarantine of
+malformed lines.  Stage 2 reads it a second time and writes its
+(term, doc_id, tf) rows once as a Parquet table in the
 work folder; the text folder and stages 3 and 4 read that table.  A resumed
-run whose stage 1 finished earlier parses the published text folder
+run whose stage 2 finished earlier parses the published text folder
 instead.  Stages 3 and 4 and the returned index come from one per-term
 aggregation, sorted by term and checkpointed, so they need one shuffle and
-one sort between them.  N, the number of well-formed corpus lines, is read
-from stage 2's folder (it holds exactly one line per well-formed line),
-which avoids a third scan of the corpus.  Each stage publishes its folder
+one sort between them.  Each stage publishes its folder
 atomically, so with ``resume=True`` a restarted build skips the folders that
 exist and redoes only what is missing; the outputs are byte-identical to an
 uninterrupted run because every stage is a deterministic function of its
@@ -32,14 +32,16 @@ from termforge.operators.index import idf_column, index_from_term_frequencies, t
 from termforge.operators.layout import cluster_by_term, index_line, postings_line
 from termforge.operators.text import document_length, kept_terms
 from termforge.plans.jobs import (
-    _tie_columns,
     corpus_term_frequencies,
-    document_length_text,
+    line_lengths,
+    lines_in,
+    parsed_once,
     term_frequency_text,
+    write_lengths,
 )
-from termforge.session import checkpoint_root, fresh_work_dir, path_exists
+from termforge.session import checkpoint_root, delete_own_path, fresh_work_dir, path_exists
 from termforge.sinks.files import write_table, write_text_lines
-from termforge.sources.corpus import corpus_quarantine, parse_corpus
+from termforge.sources.corpus import parse_corpus
 from termforge.sources.stopwords import StopList
 from termforge.sources.stored import parse_term_frequencies
 from termforge.sources.text_files import read_lines
@@ -55,11 +57,11 @@ class IndexBuild:
     n_malformed: int | None = None
 
 
-STAGES = ("term_frequencies", "document_lengths", "postings", "index")
+STAGES = ("document_lengths", "term_frequencies", "postings", "index")
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def term_postings(tf_rows: DataFrame) -> DataFrame:
@@ -101,39 +103,45 @@ def index_build(
         taken = [p for p in paths.values() if path_exists(spark, p)]
         if taken:
             raise FileExistsError(f"output folders exist: {taken}")
-    parsed = parse_corpus(lines)
+
+    def done(stage: str) -> bool:
+        return resume and path_exists(spark, paths[stage])
 
     n_malformed = None
+    quarantined = quarantine_path is None or path_exists(spark, quarantine_path)
+    if not (done("document_lengths") and quarantined):
+        # One scan of the corpus gives the lengths, N and the quarantine.
+        with parsed_once(lines, line_lengths(lines, stopwords), "doc_id") as parsed:
+            if not quarantined:
+                write_table(parsed.bad, quarantine_path)
+            if not done("document_lengths"):
+                write_lengths(parsed.good, lengths_path)
     if quarantine_path is not None:
-        if not path_exists(spark, quarantine_path):
-            write_table(corpus_quarantine(lines), quarantine_path)
         n_malformed = int(spark.read.parquet(quarantine_path).count())
+    # One length line per well-formed corpus line: N without another corpus scan.
+    n_docs = lines_in(spark, lengths_path)
+    if stop_after == "document_lengths":
+        return IndexBuild(n_docs=n_docs, index=None, paths=paths, n_malformed=n_malformed)
 
-    def done(stage: str) -> bool:
-        return resume and path_exists(spark, paths[stage])
-
-    tf_rows = None
+    tf_rows = work_copy = None
     if not done("term_frequencies"):
         # The tf rows are written once as a table in the work folder; the
         # text folder and the later stages read that table instead of
         # re-parsing the text.
-        rows_path = write_table(corpus_term_frequencies(parsed, stopwords), fresh_work_dir(spark, "tf-rows"))
-        tf_rows = spark.read.parquet(rows_path)
+        tf = corpus_term_frequencies(parse_corpus(lines), stopwords)
+        work_copy = write_table(tf, fresh_work_dir(spark, "tf-rows"))
+        tf_rows = spark.read.parquet(work_copy)
         write_text_lines(term_frequency_text(tf_rows), tf_path, [F.col("_key")])
     if stop_after == "term_frequencies":
-        return IndexBuild(n_docs=int(parsed.count()), index=None, paths=paths, n_malformed=n_malformed)
-
-    if not done("document_lengths"):
-        text = document_length_text(parsed, stopwords)
-        write_text_lines(text, lengths_path, [F.col("_key"), *_tie_columns(text)])
-    # One length line per well-formed corpus line: N without another corpus scan.
-    n_docs = int(spark.read.text(lengths_path).count())
-    if stop_after == "document_lengths":
+        if work_copy:
+            delete_own_path(spark, work_copy)
         return IndexBuild(n_docs=n_docs, index=None, paths=paths, n_malformed=n_malformed)
 
     if tf_rows is None:
         tf_rows = parse_term_frequencies(_read_text(spark, tf_path))
     per_term = term_postings(tf_rows)
+    if work_copy:
+        delete_own_path(spark, work_copy)
     if not done("postings"):
         write_text_lines(per_term.select(postings_line(F.col("term"), F.col("postings")).alias("line")), postings_path)
     if stop_after != "postings" and not done("index"):

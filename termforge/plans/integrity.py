@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termforge.sources.stored import parse_postings, parse_term_frequencies
+from termforge.operators.index import idf_column
+from termforge.sources.stored import parse_index_lines, parse_postings, parse_term_frequencies
 
 
 class IntegrityError(AssertionError):
@@ -13,7 +14,7 @@ class IntegrityError(AssertionError):
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def integrity_checks(spark: SparkSession, built, parsed: DataFrame, fail: bool = True) -> DataFrame:
@@ -29,18 +30,23 @@ def integrity_checks(spark: SparkSession, built, parsed: DataFrame, fail: bool =
         F.substring_index("line", "\t", 1).cast("bigint").alias("doc_id"),
         F.substring_index("line", "\t", -1).cast("bigint").alias("doc_len"),
     )
-    posts = parse_postings(_text(spark, paths["postings"])).select("term", F.size("postings").alias("n_postings"))
-    index = built.index
+    postings = parse_postings(_text(spark, paths["postings"]))
+    posts = postings.select("term", F.size("postings").alias("n_postings"))
+    # An index line holds a term's postings and idf; its df is their number,
+    # and its idf must be the one that this df gives.
+    index = parse_index_lines(_text(spark, paths["index"])).select("term", F.size("postings").alias("df"), "idf")
+    posted_ids = postings.select(F.explode("postings.doc_id").alias("doc_id")).distinct()
 
     sum_tf = tf.agg(F.coalesce(F.sum("tf"), F.lit(0))).first()[0]
     sum_len = lengths.agg(F.coalesce(F.sum("doc_len"), F.lit(0))).first()[0]
-    idx = index.select("term", "df", "idf").join(posts, "term", "full_outer")
+    idx = index.join(posts, "term", "full_outer")
     agg = idx.agg(
-        F.sum(F.when(F.col("df").isNull() | F.col("n_postings").isNull() | (F.col("df") != F.col("n_postings")), 1).otherwise(0)).alias("bad_df"),
+        F.sum(F.when(F.col("df").isNull() | F.col("n_postings").isNull() | (F.col("df") != F.col("n_postings"))
+                     | (F.abs(F.col("idf") - idf_column(n)) > 1e-9), 1).otherwise(0)).alias("bad_df"),
         F.sum(F.when((F.col("df") < 1) | (F.col("df") > F.lit(n)), 1).otherwise(0)).alias("bad_range"),
         F.sum(F.when(F.col("idf") < 0, 1).otherwise(0)).alias("bad_idf"),
     ).first()
-    unknown = tf.select("doc_id").distinct().join(parsed.select("doc_id").distinct(), "doc_id", "left_anti").limit(1).count()
+    unknown = posted_ids.join(parsed.select("doc_id").distinct(), "doc_id", "left_anti").limit(1).count()
     n_lengths = lengths.count()
     results = [
         ("sum_tf_equals_sum_doc_len", bool(sum_tf == sum_len)),

@@ -8,11 +8,12 @@ exists fails, as with Spark's default save mode.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
-from termforge.session import delete_own_path, path_exists, rename_path, staging_path
+from termforge.session import delete_own_path, fresh_work_dir, path_exists, rename_path, staging_path
 
 
 def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> str:
@@ -50,3 +51,17 @@ def write_text_lines(df: DataFrame, path: str, order_by: list[Column] | None = N
 def write_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as a Parquet folder, atomically."""
     return publish(df, path, lambda frame, folder: frame.write.mode("errorifexists").parquet(folder))
+
+
+@contextmanager
+def work_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written once to the work folder and read back, for steps that need it several times.
+
+    The copy is removed at the end of the ``with`` block.
+    """
+    spark = df.sparkSession
+    path = write_table(df, fresh_work_dir(spark, label))
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        delete_own_path(spark, path)

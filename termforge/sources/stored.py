@@ -36,6 +36,12 @@ def _tf_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def flag_term_frequencies(lines: DataFrame) -> DataFrame:
+    """Every term-frequency line with ``term``, ``doc_id`` and ``tf`` (all NULL when malformed)."""
+    fields = _tf_fields(lines)
+    return fields.select(*lines.columns, *[F.when(_tf_valid(), F.col(c)).alias(c) for c in ("term", "doc_id", "tf")])
+
+
 def _tf_valid() -> F.Column:
     return F.col("term").isNotNull() & F.col("doc_id").isNotNull() & F.col("tf").isNotNull()
 
