@@ -122,7 +122,7 @@ def resume_corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     equals an uninterrupted build.
     """
     work = fresh_work_dir(spark, "index-build")
-    _build(spark, tables_dir, resume=True, stop_after="document_lengths", work=work)
+    _build(spark, tables_dir, resume=True, stop_after="term_frequencies", work=work)
     return _build(spark, tables_dir, resume=True, work=work).index
 
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from termforge.functions.numbers import decimal_text, double_text
-from termforge.session import bounded_rows, checkpoint_root
+from termforge.session import checkpoint_root
 
 
 def packed_key(term: Column, doc_id: Column) -> Column:
@@ -62,17 +62,14 @@ def keyed_line(key: Column, value: Column) -> Column:
     return F.concat(key, F.lit("\t"), decimal_text(value))
 
 
-# Upper bound on partitions whose offsets are broadcast by sort_by_key.
-MAX_RANK_PARTITIONS = 1_000_000
-
-
 def sort_by_key(df: DataFrame, key: Column | str) -> DataFrame:
     """Rows of ``df`` ordered by ``key`` bytes, with a 1-based ``ordinal``.
 
     A global ``row_number`` would pull every row into one task.  Instead the
     range-sorted rows are checkpointed with an id that encodes (partition,
-    position); per-partition counts (one row per partition, size-checked)
-    give each partition's offset, which a broadcast join adds back.  The
+    position); running totals of the rows per partition give each partition's
+    offset, which a broadcast join adds back. That table has one row of two
+    numbers per partition, however many rows there are.  The
     result keeps the sorted partition order, so it comes out in ordinal order.
     """
     spark = df.sparkSession
@@ -82,14 +79,8 @@ def sort_by_key(df: DataFrame, key: Column | str) -> DataFrame:
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    rows = bounded_rows(counts, MAX_RANK_PARTITIONS)
-    if rows is None:
-        raise ValueError("too many partitions to rank")
-    offsets, total = [], 0
-    for r in sorted(rows, key=lambda r: r["_part"]):
-        offsets.append((r["_part"], total))
-        total += r["_n"]
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offset_df = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     ranked = sorted_rows.withColumn("_part", part).join(F.broadcast(offset_df), "_part").withColumn(
         "ordinal", F.col("_offset") + within + F.lit(1)

@@ -204,13 +204,15 @@ def index_build_from_table(
     # term for the index without another shuffle.
     table = f"termforge_tf_{uuid.uuid4().hex}"
     cluster_by_term(tf, tf_path, num_files, table=table)
-    stored_tf = spark.table(table)
-    write_table(index_from_term_frequencies(stored_tf, n_docs), index_path)
+    try:
+        write_table(index_from_term_frequencies(spark.table(table), n_docs), index_path)
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # external: its files stay
     write_table(document_length(documents, stopwords), lengths_path)
     return TableIndex(
         n_docs=n_docs,
         index=spark.read.parquet(index_path),
-        term_frequencies=stored_tf,
+        term_frequencies=spark.read.parquet(tf_path),
         document_lengths=spark.read.parquet(lengths_path),
     )
 
@@ -281,6 +283,12 @@ class CorpusIndex:
     def document_lengths(self) -> DataFrame:
         return document_length(self.corpus, self.stopwords)
 
+    def store(self, path: str) -> str:
+        """Keep the index with its N in ``path``, to be reopened with ``open_index``."""
+        from termforge.plans.stored_index import store_index
+
+        return store_index(self.term_frequencies, self.n_docs, path)
+
     def write(self, path: str, format: str = "parquet", num_files: int | None = None) -> dict:
         """Write the four outputs under ``path``: Parquet tables or text layouts."""
         from termforge.operators.layout import write_text
@@ -296,7 +304,10 @@ class CorpusIndex:
 
             table = f"termforge_tf_{uuid.uuid4().hex}"
             cluster_by_term(self.term_frequencies, out["term_frequencies"], num_files, table=table)
-            per_term = term_postings(spark.table(table))
+            try:
+                per_term = term_postings(spark.table(table))
+            finally:
+                spark.sql(f"DROP TABLE {table}")  # external: its files stay
             write_table(per_term.select("term", "postings"), out["postings"])
             write_table(per_term.withColumn("idf", idf_column(n)), out["index"])
             write_table(self.document_lengths, out["document_lengths"])

@@ -87,18 +87,6 @@ def staging_path(path: str) -> str:
     return f"{head}/.{tail}.staging-{uuid.uuid4().hex}"
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
-    """Collect ``df`` only if it has at most ``max_rows`` rows, else None.
-
-    This is the size check that guards every driver-side lookup list and
-    every literal set built from data.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return rows
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-repartition ``df`` by ``keys`` when its scan yields fewer
     partitions than the cluster runs tasks at once.

@@ -104,24 +104,48 @@ def test_term_frequency_job_reports_n(spark, workdir):
     assert folder_lines(f"{workdir}/a") == folder_lines(f"{workdir}/b")
 
 
-def test_integrity_checks_fail_on_disagreeing_outputs(spark, workdir):
+@pytest.fixture(scope="module")
+def sound_build(spark):
+    import tempfile
+
+    return build(spark, tempfile.mkdtemp(prefix="termforge-test-"))[0]
+
+
+# For each check: the folder to corrupt, and the corruption (lines in, lines out), made up for the test.
+CORRUPTIONS = {
+    "sum_tf_equals_sum_doc_len": ("term_frequencies", lambda lines: lines[1:]),
+    "df_equals_postings": ("postings", lambda lines: [l.replace("cat\t 1/1 ", "cat\t ") for l in lines]),
+    "df_within_n": ("index", lambda lines: ["cat\t" + "1/1 " * 999 + " [ 0.5 ] "] + lines),
+    "idf_not_negative": ("index", lambda lines: [l.replace("[ ", "[ -") for l in lines]),
+    "postings_ids_known": ("postings", lambda lines: [l.replace(" 1/1 ", " 12345/1 ") for l in lines]),
+    "lengths_cover_lines": ("document_lengths", lambda lines: lines[1:]),
+}
+
+
+def test_integrity_checks_pass_on_a_sound_build(spark, sound_build):
+    from termforge.plans.integrity import integrity_checks
+    from termforge.sources.corpus import parse_corpus
+
+    rows = integrity_checks(spark, sound_build, parse_corpus(lines_df(spark, CORPUS))).collect()
+    assert {r.check_name for r in rows if r.ok} == set(CORRUPTIONS)
+
+
+@pytest.mark.parametrize("check", CORRUPTIONS)
+def test_integrity_check_sees_a_corrupted_output(spark, workdir, sound_build, check):
     import dataclasses
 
     from termforge.plans.integrity import IntegrityError, integrity_checks
     from termforge.sources.corpus import parse_corpus
 
-    built, _ = build(spark, f"{workdir}/ok")
+    name, corrupt = CORRUPTIONS[check]
+    lines = corrupt(folder_lines(sound_build.paths[name]))
+    spark.createDataFrame([(l,) for l in lines], "value string").coalesce(1).write.text(f"{workdir}/corrupted")
+    broken = dataclasses.replace(sound_build, paths={**sound_build.paths, name: f"{workdir}/corrupted"})
     parsed = parse_corpus(lines_df(spark, CORPUS))
-    assert all(r.ok for r in integrity_checks(spark, built, parsed).collect())
-    # A lengths folder that lost its first line no longer covers every corpus line.
-    short = f"{workdir}/short-lengths"
-    spark.createDataFrame([(l,) for l in folder_lines(built.paths["document_lengths"])[1:]], "value string") \
-        .coalesce(1).write.text(short)
-    broken = dataclasses.replace(built, paths={**built.paths, "document_lengths": short})
+    rows = {r.check_name: r.ok for r in integrity_checks(spark, broken, parsed, fail=False).collect()}
+    assert rows[check] is False
     with pytest.raises(IntegrityError):
         integrity_checks(spark, broken, parsed)
-    rows = {r.check_name: r.ok for r in integrity_checks(spark, broken, parsed, fail=False).collect()}
-    assert rows["lengths_cover_lines"] is False
 
 
 def test_build_from_text_files(spark, workdir):
