@@ -24,6 +24,7 @@ from termforge.operators.filters import filter_above
 from termforge.operators.layout import cluster_by_term, sort_by_key, write_text
 from termforge.plans.build import build_index, index_build, index_build_files
 from termforge.plans.jobs import threshold_job, threshold_job_files
+from termforge.plans.stored_index import open_index, store_index
 from termforge.sources.corpus import read_corpus
 from termforge.sources.keyed_values import read_keyed_values
 from termforge.sources.stopwords import StopList, read_stopwords
@@ -38,11 +39,13 @@ __all__ = [
     "filter_above",
     "index_build",
     "index_build_files",
+    "open_index",
     "read_corpus",
     "read_keyed_values",
     "read_postings",
     "read_term_frequencies",
     "sort_by_key",
+    "store_index",
     "threshold_job",
     "threshold_job_files",
     "write_text",
