@@ -2,8 +2,12 @@
 
 Pages of one host share a layout. On each page, containers are scored by the
 prose in them, and the best one's path of tags and classes, without numbers,
-is a vote. The path with most votes on a host then gives the text of all its
+is a vote. The path with most votes on a host then leads to the text of all its
 pages, so a page with a long menu or a short article follows the others.
+
+The best container is often one block of several. The text is therefore that of
+the article or main element around it or, without one, of the nearest container
+that adds prose or the title.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +31,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+_ARTICLES = {"article", "main"}
 _CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 _BOILERPLATE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
 _INLINE = {"a", "abbr", "b", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
@@ -42,113 +47,197 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                 "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
 
-@dataclass
-class Container:
-    """An element that can hold the main text."""
+@dataclass(eq=False, slots=True)
+class Part:
+    """An element that can hold the main text or can stand beside it.
 
-    path: str
-    prose: float = 0.0
-    pieces: list[str] = field(default_factory=list)
+    After parsing, the counts cover the elements inside as well.
+    """
 
+    tag: str
+    around: Part | None
+    number: int = 0
+    path: str = ""
+    home: Part | None = None  # the nearest container, itself included
+    marked: bool = False  # looks like a part beside the article
+    within: bool = False  # lies in an article or main element
+    links: int = 0  # characters of links, in its own text
+    own: int = 0  # other characters, in its own text
+    titles: int = 0
+    hidden: bool = False
+    score: float = 0.0
+    shown: int = 0  # other characters that are not hidden
+    shown_titles: int = 0
+    end: int = 0  # the number after its last inner part
 
-def containers(page: str | None) -> list[Container]:
-    """The containers of a page in page order, with their text and prose score.
 
-    Text under menus, forms, adverts, comments and the like belongs to none.
-    A container gets the full length of the text in its own blocks, the one
-    around it half; text of links counts against them.
-    """
-    root = Container("")
-    found = [root]
-    stack: list[tuple[str, Container, str, bool]] = [("", root, "", False)]  # tag, container, path, hidden
-    around = {id(root): None}
-    in_link, at = 0, 0
-    page = page or ""
-
-    def text(raw: str) -> None:
-        _, own, _, hidden = stack[-1]
-        if hidden or not raw:
-            return
-        plain = html.unescape(raw)
-        own.pieces.append(plain)
-        length = len(plain.strip()) * (-1 if in_link else 1)
-        own.prose += length
-        if around[id(own)]:
-            around[id(own)].prose += length / 2
-        outer = around[id(own)]
-        while outer:
-            outer.pieces.append(plain)
-            outer = around[id(outer)]
-
-    def gap() -> None:
-        own = stack[-1][1]
-        while own:
-            own.pieces.append(" ")
-            own = around[id(own)]
-
-    def pop() -> None:
-        nonlocal in_link
-        in_link -= stack.pop()[0] == "a"
-
-    for m in _MARKUP.finditer(page):
-        text(page[at:m.start()])
-        at = m.end()
-        if not m["tag"]:
-            continue
-        tag = m["tag"].lower()
-        if tag not in _INLINE:
-            gap()
-        if m["close"]:
-            if any(tag == open_tag for open_tag, *_ in stack[1:]):
-                while stack[-1][0] != tag:
-                    pop()
-                pop()
-            continue
-        if tag in _EMPTY:
-            continue
-        if tag in _SIBLINGS:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in _SIBLINGS[tag]:
-                    while len(stack) > i:
+class Page:
+    """The parts of a page in page order, and its text."""
+
+    def __init__(self, page: str | None) -> None:
+        self.root = Part("", None)
+        self.root.home = self.root
+        self.parts = [self.root]
+        self.pieces: list[tuple[Part, str]] = []
+        self._parse(page or "")
+        self._hide()
+        self._score()
+
+    def _parse(self, page: str) -> None:
+        stack: list[tuple[str, Part]] = [("", self.root)]
+        in_link, at = 0, 0
+
+        def text(raw: str) -> None:
+            if raw:
+                part, plain = stack[-1][1], html.unescape(raw)
+                self.pieces.append((part, plain))
+                if in_link:
+                    part.links += len(plain.strip())
+                else:
+                    part.own += len(plain.strip())
+
+        def pop() -> None:
+            nonlocal in_link
+            in_link -= stack.pop()[0] == "a"
+
+        for m in _MARKUP.finditer(page):
+            text(page[at:m.start()])
+            at = m.end()
+            if not m["tag"]:
+                continue
+            tag = m["tag"].lower()
+            if tag not in _INLINE:
+                self.pieces.append((stack[-1][1], " "))
+            if m["close"]:
+                if any(tag == open_tag for open_tag, _ in stack[1:]):
+                    while stack[-1][0] != tag:
                         pop()
-                    break
-                if stack[i][0] in _CONTAINERS - _SIBLINGS[tag] or stack[i][0] in ("ul", "ol", "table", "dl"):
-                    break
-        _, own, path, hidden = stack[-1]
-        names = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(m["attributes"])}
-        words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-        hidden = hidden or tag in _BOILERPLATE or (tag not in ("html", "body") and bool(words & _ASIDE_WORDS))
-        if tag in _CONTAINERS and not hidden:
+                    pop()
+                continue
+            if tag in _EMPTY:
+                continue
+            if tag in _SIBLINGS:
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i][0] in _SIBLINGS[tag]:
+                        while len(stack) > i:
+                            pop()
+                        break
+                    if stack[i][0] in _CONTAINERS - _SIBLINGS[tag] or stack[i][0] in ("ul", "ol", "table", "dl"):
+                        break
+            in_link += tag == "a"
+            stack.append((tag, self._part(tag, m["attributes"], stack[-1][1])))
+        text(page[at:])
+
+    def _part(self, tag: str, attributes: str, around: Part) -> Part:
+        """A new part for the element, or ``around`` if it needs none of its own."""
+        around.titles += tag == "h1"
+        names = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(attributes)} if attributes else {}
+        within = around.within or around.tag in _ARTICLES
+        marked, words = tag in _BOILERPLATE, set()
+        if names and tag not in ("html", "body"):
+            words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) & _ASIDE_WORDS
+        if within:  # the header of an article has its title
+            marked = marked and tag != "header"
+            words.discard("header")
+        marked = marked or bool(words)
+        if not marked and tag not in _CONTAINERS:
+            return around
+        part = Part(tag, around, len(self.parts), around.path, around.home, marked, within=within)
+        if tag in _CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"[0-9]+", "", names.get("class", "")).split())])
-            path = f"{path}/{kind}"
-            inner = Container(path)
-            around[id(inner)] = own
-            found.append(inner)
-            own = inner
-        in_link += tag == "a"
-        stack.append((tag, own, path, hidden))
-    text(page[at:])
-    return found
+            part.path, part.home = f"{around.path}/{kind}", part
+        self.parts.append(part)
+        return part
+
+    def _hide(self) -> None:
+        """Hides marked parts with all in them."""
+        for part in self.parts[1:]:
+            part.hidden = part.around.hidden or part.marked
+        for part in reversed(self.parts):
+            part.end = max(part.end, part.number + 1)
+            if part.around:
+                part.around.end = max(part.around.end, part.end)
+
+    def _score(self) -> None:
+        """A container gets the full length of the text in its own blocks, the
+        one around it half; text of links counts against them."""
+        for part in reversed(self.parts):
+            if part.hidden:
+                continue
+            prose = part.own - part.links
+            part.home.score += prose
+            if part.home.around:
+                part.home.around.home.score += prose / 2
+            part.shown += part.own
+            part.shown_titles += part.titles
+            if part.around:
+                part.around.shown += part.shown
+                part.around.shown_titles += part.shown_titles
+
+    def containers(self) -> list[Part]:
+        """The containers that are not hidden."""
+        return [p for p in self.parts if p.home is p and not p.hidden]
+
+    def best(self) -> Part:
+        """The container with most prose, the first of equals."""
+        return max(self.containers(), key=lambda p: p.score)
+
+    def text(self, blocks: list[Part]) -> str:
+        """The text of the parts, in page order, without what is hidden in them."""
+        chosen = bytearray(len(self.parts))
+        for block in blocks:
+            if not chosen[block.number]:
+                chosen[block.number:block.end] = b"\1" * (block.end - block.number)
+        return " ".join("".join(t for p, t in self.pieces if chosen[p.number] and not p.hidden).split())
+
+
+def _is_body(part: Part) -> bool:
+    return part.tag in ("", "body")
+
+
+def _whole(block: Part, wide: bool) -> Part:
+    """The container with all of the text that ``block`` is a part of; the
+    page's body only if ``wide``."""
+    line = [block]
+    while line[-1].around:
+        line.append(line[-1].around.home)
+    articles = [p for p in line if p.tag in _ARTICLES]
+    if articles:
+        return articles[-1]
+    if not wide:
+        line = [block, *(p for p in line[1:] if not _is_body(p))]
+    more = next((i for i, p in enumerate(line) if p.shown > block.shown), 0)
+    title = next((i for i, p in enumerate(line) if p.shown_titles), 0)
+    return line[max(more, title)]
+
+
+def best_place(page: str | None) -> tuple[str | None, bool]:
+    """The path of the container with most prose, None without text; and
+    whether its text goes on in the page's body, outside any other container."""
+    best = Page(page).best()
+    return (best.path, _is_body(_whole(best, True))) if best.score > 0 else (None, False)
 
 
 def best_path(page: str | None) -> str | None:
     """The path of the container with most prose, the first of equals; None without text."""
-    best = max(containers(page), key=lambda c: c.prose)
-    return best.path if best.prose > 0 else None
+    return best_place(page)[0]
 
 
-def main_text(page: str | None, path: str | None) -> str:
-    """The text at ``path``, or at the page's own best path if it has none there.
+def main_text(page: str | None, path: str | None, wide: bool | None = None) -> str:
+    """The text around ``path``, or around the page's own best path if it has none there.
 
-    Character references are decoded, white space inside a block becomes one
-    space, and blocks are joined by one.
+    ``wide`` says whether the text may go on in the page's body; if null, the
+    page decides. Character references are decoded, white space inside a block
+    becomes one space, and blocks are joined by one.
     """
-    found = containers(page)
-    for wanted in (path, max(found, key=lambda c: c.prose).path):
-        text = " ".join(" ".join("".join(c.pieces) for c in found if c.path == wanted).split())
+    parsed = Page(page)
+    found, best = parsed.containers(), parsed.best()
+    for wanted, far in ((path, wide), (best.path, None)):
+        blocks = [p for p in found if p.path == wanted and (p.shown or p.links)]
+        text = parsed.text([_whole(p, far is None or far) for p in blocks])
         if text:
             return text
-    return ""
+    return parsed.text([best])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -162,21 +251,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            paths = pa.array([best_path(h) for h in part.column("html").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column("host"), paths], ["host", "path"])
+            places = [best_place(h) for h in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("host"), pa.array([p for p, _ in places], pa.string()), pa.array([w for _, w in places], pa.bool_())],
+                ["host", "path", "wide"])
 
-    votes = hosts.mapInArrow(vote, "host string, path string").where("path is not null").groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("n"))
+    votes = hosts.mapInArrow(vote, "host string, path string, wide boolean").where("path is not null").groupBy(
+        "host", "path").agg(F.count(F.lit(1)).alias("n"), F.count_if("wide").alias("n_wide"))
     winners = votes.groupBy(F.col("host").alias("_host")).agg(
-        F.max_by("path", F.struct("n", "path")).alias("_path"))
+        F.max_by(F.struct("path", (2 * F.col("n_wide") > F.col("n")).alias("wide")), F.struct("n", "path")).alias("_place"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_html"):
-            texts = [main_text(h, p) for h, p in zip(part.column("_html").to_pylist(), part.column("_path").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(texts, pa.string())], [*own, "text"])
+            texts = [main_text(*page) for page in zip(*(part.column(c).to_pylist() for c in ("_html", "_path", "_wide")))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(texts, pa.string())], [*own, "text"])
 
     located = with_address(pages.select(F.struct(*own).alias("_own"), "url", F.col("html").alias("_html"))).select(
         "_own", "_html", F.col("host").alias("_host"))
-    joined = located.join(winners, "_host", "left").select(*(F.col("_own")[c].alias(c) for c in own), "_html", "_path")
+    joined = located.join(winners, "_host", "left").select(*(F.col("_own")[c].alias(c) for c in own), "_html",
+        F.col("_place.path").alias("_path"), F.col("_place.wide").alias("_wide"))
     schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in own)
     return joined.mapInArrow(extract, f"{schema}, text string")

@@ -110,6 +110,21 @@ def test_main_text():
     assert [main_text(x, "/nowhere") for x in (None, "", "plain", "<div>open <p>x")] == ["", "", "plain", "open x"]
 
 
+PROSE = "Made-up text of an article, with many words in it. " * 6
+
+
+@pytest.mark.parametrize("page", [
+    '<article><h1>Title</h1><div class="entry">{}</div></article>',
+    '<main><header><h1>Title</h1></header><div class="wrap"><div class="lead"></div><div class="body">{}</div></div></main><p>Else</p>',
+    '<div class="page"><h1>Title</h1><div class="wrap"><div class="body">{}</div></div></div><footer>Us</footer>',
+    '<body><h1>Title</h1><div class="body">{}</div><div class="ad">Buy</div></body>'])
+def test_blocks_around_the_best_one_belong_to_the_text(spark, page):
+    page = page.format(PROSE)
+    assert main_text(page, None) == "Title " + PROSE.strip()
+    pages = spark.createDataFrame([("http://h.org/1", page), ("http://h.org/2", page)], "url string, html string")
+    assert [r["text"] for r in extract_main_text(pages).collect()] == ["Title " + PROSE.strip()] * 2
+
+
 def test_pages_follow_their_host(spark):
     short = PAGE.replace("<p>First <b>bo</b>ld<br>line<p>Second\n part", "").replace("<aside>More</aside>", "<div class=x><p>Elsewhere on this page</div>")
     rows = [(1, "http://h.org/1", PAGE, "t"), (2, "http://H.org/2", PAGE, "t"), (3, "http://h.org/3", short, "t"), (4, None, None, "t")]
