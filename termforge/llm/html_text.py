@@ -33,18 +33,24 @@ _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 
 _ARTICLES = {"article", "main"}
 _CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-_BOILERPLATE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
+# Elements beside the article. Those of the second set are also put around whole pages.
+_APART = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
+_BOILERPLATE = _APART | {"form", "head", "header"}
 _INLINE = {"a", "abbr", "b", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
            "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # An open element of the key ends when one of the same kind begins.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
-# Words in classes, ids and roles that name parts beside the article.
-_ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
-                "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "nav",
-                "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "search",
-                "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words in classes, ids and roles that name parts beside the article. Those of
+# the first set can hold more prose than the article does; an element with most
+# of the prose that has a word of the second is a frame, as in "has-sidebar".
+_WORDY = {"ad", "ads", "advert", "advertisement", "advertising", "comment", "comments", "consent", "cookie", "cookies",
+          "disqus", "newsletter", "notice", "popup", "promo", "related", "sponsor", "sponsored", "subscribe"}
+_ASIDE_WORDS = _WORDY | {"banner", "breadcrumb", "breadcrumbs", "footer", "header", "masthead", "menu", "nav", "navbar",
+                         "navigation", "pagination", "search", "share", "sharing", "sidebar", "social", "toolbar", "widget"}
+# Names of elements that hold an article.
+_ARTICLE_NAMES = {"article", "content", "entry", "main", "page", "post", "story", "text"}
 
 
 @dataclass(eq=False, slots=True)
@@ -60,13 +66,19 @@ class Part:
     path: str = ""
     home: Part | None = None  # the nearest container, itself included
     marked: bool = False  # looks like a part beside the article
+    apart: bool = False  # and may well hold much prose
+    named: bool = False  # has a name of articles
     within: bool = False  # lies in an article or main element
     links: int = 0  # characters of links, in its own text
     own: int = 0  # other characters, in its own text
+    chars: int = 0
+    plain: int = 0  # chars that are in no inner part set apart
     titles: int = 0
+    articles: bool = False  # is or holds an article or main element
+    open_articles: bool = False  # and one that is in no inner marked part
     hidden: bool = False
     score: float = 0.0
-    shown: int = 0  # other characters that are not hidden
+    shown: int = 0  # chars that are not hidden
     shown_titles: int = 0
     end: int = 0  # the number after its last inner part
 
@@ -133,9 +145,11 @@ class Page:
         around.titles += tag == "h1"
         names = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(attributes)} if attributes else {}
         within = around.within or around.tag in _ARTICLES
-        marked, words = tag in _BOILERPLATE, set()
+        known, marked, words = set(), tag in _BOILERPLATE, set()
         if names and tag not in ("html", "body"):
-            words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) & _ASIDE_WORDS
+            known = set(" ".join(names.values()).lower().split())
+            # Articles are named by whole names only: "share-enabled" says what one has.
+            words = (known if tag in _ARTICLES else set(re.split(r"[^a-z]+", " ".join(known)))) & _ASIDE_WORDS
         if within:  # the header of an article has its title
             marked = marked and tag != "header"
             words.discard("header")
@@ -143,6 +157,9 @@ class Page:
         if not marked and tag not in _CONTAINERS:
             return around
         part = Part(tag, around, len(self.parts), around.path, around.home, marked, within=within)
+        part.apart = tag in _APART or bool(words & _WORDY)
+        part.named = bool(known & _ARTICLE_NAMES)
+        part.articles = part.open_articles = tag in _ARTICLES
         if tag in _CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"[0-9]+", "", names.get("class", "")).split())])
             part.path, part.home = f"{around.path}/{kind}", part
@@ -150,13 +167,34 @@ class Page:
         return part
 
     def _hide(self) -> None:
-        """Hides marked parts with all in them."""
-        for part in self.parts[1:]:
-            part.hidden = part.around.hidden or part.marked
+        """Hides marked parts with all in them, but not those around the article."""
         for part in reversed(self.parts):
+            part.chars += part.own
+            part.plain += part.own
             part.end = max(part.end, part.number + 1)
-            if part.around:
-                part.around.end = max(part.around.end, part.end)
+            outer = part.around
+            if outer:
+                outer.chars += part.chars
+                outer.plain += 0 if part.apart else part.plain
+                outer.articles |= part.articles
+                outer.open_articles |= part.open_articles and not part.marked
+                outer.end = max(outer.end, part.end)
+        titles = [p.titles for p in self.parts]
+        for part in reversed(self.parts[1:]):
+            titles[part.around.number] += titles[part.number]
+        frames = [self.root] * len(self.parts)  # the innermost marked part around each that is not hidden
+        for part in self.parts[1:]:
+            frame = frames[part.around.number]
+            part.hidden = part.around.hidden or part.marked and not self._frames_article(part, frame, titles[part.number])
+            frames[part.number] = part if part.marked else frame
+
+    def _frames_article(self, part: Part, frame: Part, titles: int) -> bool:
+        """Whether a marked part is around the article and not beside it."""
+        if part.apart:
+            return not frame.open_articles and 2 * part.chars > self.root.chars and bool(
+                part.articles or part.named or titles)
+        most = 2 * part.plain > self.root.plain
+        return part.within and most if frame.open_articles else part.articles or most
 
     def _score(self) -> None:
         """A container gets the full length of the text in its own blocks, the

@@ -125,6 +125,17 @@ def test_blocks_around_the_best_one_belong_to_the_text(spark, page):
     assert [r["text"] for r in extract_main_text(pages).collect()] == ["Title " + PROSE.strip()] * 2
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>{}</p><div class="sidebar">Side</div></div><footer>Us</footer>',
+    '<article class="post share-enabled"><p>{}</p><div class="share">Send</div></article>',
+    '<form action="/"><nav><a href="/">Menu</a></nav><div>{}</div><select><option>One</select></form>',
+    '<div class="post comments-open"><p>{}</p><div id="comments">Nice</div></div>',
+    '<div class="content has-sidebar"><article>{}</article><div class="related"><article>Next</article></div></div>'])
+def test_marked_elements_around_the_article_are_not_hidden(page):
+    assert main_text(page.format(PROSE), None) == PROSE.strip()
+    assert main_text('<article></article><div class="ad">Buy</div><footer>Us</footer>', None) == ""
+
+
 def test_pages_follow_their_host(spark):
     short = PAGE.replace("<p>First <b>bo</b>ld<br>line<p>Second\n part", "").replace("<aside>More</aside>", "<div class=x><p>Elsewhere on this page</div>")
     rows = [(1, "http://h.org/1", PAGE, "t"), (2, "http://H.org/2", PAGE, "t"), (3, "http://h.org/3", short, "t"), (4, None, None, "t")]
