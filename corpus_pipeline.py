@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termforge.catalog.tables import table
+from termforge.llm import toxicity
 from termforge.llm.bpe_lexicon import build_lexicon, encode_documents
 from termforge.llm.decontamination import drop_contaminated
 from termforge.llm.near_duplicates import deduplicate
 from termforge.llm.quality_rules import judge_quality, learn_references, measure_quality
 from termforge.llm.queries import THRESHOLD, tokenizer_file
-from termforge.llm.toxicity import score_toxicity, train_toxicity
 from termforge.llm.work import saved
 
 
@@ -29,11 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold. Rows without an id stay, as they cannot be named."""
+    """Documents below the toxicity threshold."""
     everything = table(spark, sf_dir, "documents")
-    model = train_toxicity(everything, table(spark, sf_dir, "labels"), F.lit(True))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    model = toxicity.train_toxicity(everything, table(spark, sf_dir, "labels"), F.lit(True))
+    return toxicity.drop_toxic(docs, model, THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termforge.llm.work import saved, slices
+from termforge.llm.work import row_key, saved, slices
 
 #: Words of a passage that counts as contamination.
 SPAN = 10
@@ -169,7 +169,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage.
 
-    Rows without an id stay, as they cannot be named.
+    Rows are told apart by id and text, so ids may be missing or repeated.
     """
-    found = find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = find_contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(hit, "_key", "left_anti").select(*docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termforge.llm.components import connected_components
-from termforge.llm.work import saved, slices
+from termforge.llm.work import row_key, saved, slices
 
 MAX_DISTANCE = 3
 #: Variants shared by more fingerprints than this are split by the other half.
@@ -116,8 +116,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 def deduplicate(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each component, that of the smallest doc_id.
 
-    Rows without an id stay, as they cannot be named.
+    Rows are told apart by id and text, so ids may be missing or repeated; a
+    row without an id stays only where no other row of its component has one.
     """
-    found = near_duplicates(docs, shingle)
-    extra = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle)
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+    single = docs.withColumn("_key", row_key()).dropDuplicates(["_key"])
+    return single.join(extra, "_key", "left_anti").select(*docs.columns)

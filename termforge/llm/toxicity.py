@@ -177,3 +177,21 @@ def score_toxicity(documents: DataFrame, model: NeighbourClassifier | None) -> D
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, score double, evidence array<bigint>")
+
+
+def drop_toxic(documents: DataFrame, model: NeighbourClassifier | None, threshold: float) -> DataFrame:
+    """``documents`` without the rows whose text scores ``threshold`` or more.
+
+    Every row is judged by its own text, whatever its id. Without a model (no
+    labels) all rows stay.
+    """
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            scores, _ = shared.value.score(part.column("text").to_pylist())
+            yield part.filter(pa.array(scores < threshold))
+
+    return documents.mapInArrow(run, documents.schema)

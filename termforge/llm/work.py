@@ -27,6 +27,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key of a row by its doc_id and a digest of its text.
+
+    It is the same whenever the row is read, never null, and orders rows by
+    id, those without one last. Rows that share it are copies.
+    """
+    return F.struct(
+        F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``SLICE_BYTES`` of the column ``text``."""
     for batch in batches:

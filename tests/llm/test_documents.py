@@ -13,7 +13,7 @@ from termforge.llm.decontamination import drop_contaminated, find_contamination
 from termforge.llm.near_duplicates import deduplicate, near_duplicates, similar_pairs
 from termforge.llm.quality_classifier import score_quality, train_quality
 from termforge.llm.quality_rules import judge_quality, learn_references, measure_quality
-from termforge.llm.toxicity import NeighbourClassifier, score_toxicity, train_toxicity
+from termforge.llm.toxicity import NeighbourClassifier, drop_toxic, score_toxicity, train_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, kept string, bits string"
 PROSE = (
@@ -152,6 +152,29 @@ def test_classifiers_on_held_out_labels(spark, train, score, telling):
     assert score(docs, train(docs, labels.limit(0), ~held_out, label="label")).count() == 242
 
 
+def test_rows_are_dropped_by_text_whatever_their_ids(spark):
+    # Made-up rows: ids are missing, repeated, and shared by clean and rejected texts.
+    other = " ".join(f"other{i}" for i in range(40))
+    passage = " ".join(f"w{i}" for i in range(20))
+    schema = "doc_id bigint, text string, lang string"
+    kept = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+
+    rows = [(None, PROSE), (None, PROSE), (7, PROSE), (7, PROSE), (7, other), (9, other), (None, passage), (None, passage)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], schema)
+    assert kept(deduplicate(docs)) == sorted([(7, PROSE), (7, other), (None, passage)], key=str)
+
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(*r, "en") for r in [(None, passage), (1, passage), (1, other), (None, other), (2, None)]], schema)
+    assert kept(drop_contaminated(docs, benchmark)) == sorted([(1, other), (None, other), (2, None)], key=str)
+
+    examples, labels = labelled(spark, " grumblefoo snarkword")
+    model = train_toxicity(examples, labels, F.lit(True), label="label")
+    toxic = "helo grumblefoo snarkword"
+    docs = spark.createDataFrame([(*r, "en") for r in [(None, toxic), (1, toxic), (1, other), (None, other), (2, None)]], schema)
+    assert kept(drop_toxic(docs, model, 0.7)) == sorted([(1, other), (None, other), (2, None)], key=str)
+    assert drop_toxic(docs, None, 0.7).count() == 5
+
+
 def test_block_index_finds_the_nearest_exactly():
     rng = np.random.default_rng(5)
     words = [f"bad{i}" for i in range(60)]
