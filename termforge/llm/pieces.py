@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import re
+from collections.abc import Callable, Hashable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -73,3 +74,74 @@ class PieceTable:
         self.rows = _Rows()
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
         self.pool = np.empty(0, np.int32)
+
+
+#: Characters whose distinct parts are encoded together; nothing is remembered beyond them.
+GROUP_CHARS = 4 << 20
+# A single space between two characters that are not white space always starts a new part.
+_CUT = re.compile(r" (?<=\S )(?=\S)")
+# White space next to a space: such a space does not always start a new part.
+_IRREGULAR = re.compile(r" (?:(?=\s)|(?<=\s ))")
+
+
+def spaced_parts(text: str) -> list[str | tuple[str]]:
+    """``text`` cut at every single space between two characters that are not white space.
+
+    Such a space belongs to the part behind it, which is written without it;
+    the first part has none and is a tuple.
+    """
+    words: list = text.split(" ")
+    if "" in words or _IRREGULAR.search(text):
+        words = _CUT.split(text)
+    words[0] = (words[0],)
+    return words
+
+
+def encode_parts(texts: list[str | None], split: Callable[[str], list[Hashable]],
+                 encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Token ids of each text; null is an empty text.
+
+    ``split`` cuts a text into parts with ids of their own, ``encode`` gives
+    the ids of distinct parts, all in one array, and their counts. Long texts
+    are cut as well, so memory is bounded by ``GROUP_CHARS``, or by the longest
+    run without a usable space.
+    """
+    done: list[list[np.ndarray]] = [[] for _ in texts]
+    for group in _groups(texts):
+        parts = [split(text) for _, text in group]
+        rows = _Rows()
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        row = np.fromiter(map(rows.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+        pool, counts = encode(rows.new)
+        ids, counts = gather(pool, np.cumsum(counts) - counts, counts, row)
+        ends = np.cumsum(counts)
+        cuts = np.concatenate([[0], ends])[np.cumsum(sizes)].tolist()
+        for (i, _), a, b in zip(group, [0, *cuts], cuts):
+            done[i].append(ids[a:b])
+    return [own[0] if len(own) == 1 else np.concatenate([*own, np.empty(0, np.int32)]) for own in done]
+
+
+def gather(pool: np.ndarray, starts: np.ndarray, counts: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each row one after another, and their counts; row r has
+    ``counts[r]`` ids from ``pool[starts[r]]`` on."""
+    counts = counts[row]
+    ends = np.cumsum(counts)
+    total = int(ends[-1]) if len(ends) else 0
+    return pool[np.repeat(starts[row] - (ends - counts), counts) + np.arange(total)].astype(np.int32), counts
+
+
+def _groups(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """Pieces of the texts with the number of their text, about ``GROUP_CHARS`` at once."""
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        at, text = 0, text or ""
+        while at < len(text):
+            cut = _CUT.search(text, at + GROUP_CHARS) if len(text) - at > GROUP_CHARS else None
+            end = cut.start() if cut else len(text)
+            group.append((i, text[at:end]))
+            size, at = size + end - at, end
+            if size >= GROUP_CHARS:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
