@@ -16,6 +16,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termforge.llm.pieces import PieceTable, worker_encoder
+from termforge.llm.pieces import GROUP_CHARS, encode_parts, gather, spaced_parts, worker_encoder
 from termforge.llm.work import slices
 
 #: Words in the lexicon at most.
@@ -34,8 +35,6 @@ MAX_WORD_BYTES = 40
 
 # How byte-level BPE splits a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A single space between two characters that are not white space always starts a new part.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 def byte_characters() -> dict[str, int]:
@@ -178,46 +177,31 @@ class LexiconEncoder:
 
     def __init__(self, bpe: ByteBpe, lexicon: Lexicon) -> None:
         self.bpe, self.lexicon = bpe, lexicon
-        self.table = PieceTable(self._encode_pieces)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self.table.ids([self._pieces(t) for t in texts])
-
-    def _pieces(self, text: str) -> list:
-        """Parts that are encoded on their own: words with the space before
-        them, written without it; anything else in a tuple."""
-        if self.bpe.added_pattern and self.bpe.added_pattern.search(text):
-            pieces: list = []
-            for i, part in enumerate(self.bpe.added_pattern.split(text)):
-                pieces += [(part, "added")] if i % 2 else self._plain(part) if part else []
-            return pieces
-        return self._plain(text) if text else []
-
-    @staticmethod
-    def _plain(text: str) -> list:
-        words = text.split(" ")
-        if "" in words or _IRREGULAR.search(text):
-            words = _CUT.split(text)
-        words[0] = (words[0],)
-        return words
-
-    def _encode_pieces(self, pieces: list) -> list[list[int]]:
-        plain = [i for i, p in enumerate(pieces) if isinstance(p, str)]
-        numbers = dict(zip(plain, self.lexicon.numbers([pieces[i].encode() for i in plain]).tolist()))
-        found = []
-        for i, piece in enumerate(pieces):
-            number = numbers.get(i, -1)
-            if number >= 0:
-                found.append(self.lexicon.ids[self.lexicon.starts[number]:self.lexicon.starts[number + 1]].tolist())
-            elif isinstance(piece, str):
-                found.append(self.bpe.encode(" " + piece))
-            else:
-                found.append([self.bpe.added[piece[0]]] if len(piece) == 2 else self.bpe.encode(piece[0]))
-        return found
-
 
-# White space next to a space: such a space does not always start a new part.
-_IRREGULAR = re.compile(r" \s|[^\S ] ")
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; added tokens inside it have ids of their own."""
+        split = self.bpe.added_pattern.split if self.bpe.added_pattern else lambda text: [text]
+        pieces = [split(t or "") for t in texts]  # text and added tokens in turn
+        found = iter(encode_parts([p for own in pieces for p in own[::2]], spaced_parts, self._encode))
+        return [next(found) if len(own) == 1 else np.concatenate([
+            [self.bpe.added[p]] if i % 2 else next(found) for i, p in enumerate(own)]) for own in pieces]
+
+    def _encode(self, parts: list) -> tuple[np.ndarray, np.ndarray]:
+        words = [i for i, p in enumerate(parts) if isinstance(p, str)]
+        number = np.full(len(parts), -1, np.int64)
+        number[words] = self.lexicon.numbers([parts[i].encode() for i in words])
+        known = number >= 0
+        rest = [self._merge(parts[i]) for i in np.flatnonzero(~known).tolist()]
+        counts, starts = np.empty(len(parts), np.int64), np.empty(len(parts), np.int64)
+        starts[known] = self.lexicon.starts[number[known]]
+        counts[known] = self.lexicon.starts[number[known] + 1] - starts[known]
+        sizes = np.fromiter(map(len, rest), np.int64, len(rest))
+        starts[~known], counts[~known] = len(self.lexicon.ids) + np.cumsum(sizes) - sizes, sizes
+        pool = np.concatenate([self.lexicon.ids, np.fromiter(chain.from_iterable(rest), np.int64, int(sizes.sum()))])
+        return gather(pool, starts, counts, np.arange(len(parts)))
+
+    def _merge(self, part: str | tuple[str]) -> list[int]:
+        return self.bpe.encode(" " + part if isinstance(part, str) else part[0])
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, size: int = LEXICON_WORDS) -> str:
@@ -253,8 +237,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, lexicon: str) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(
             lexicon, lambda: LexiconEncoder(shared.value, Lexicon.map(SparkFiles.get(lexicon))))
-        for part in slices(batches, "text"):
-            ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+        for part in slices(batches, "text", GROUP_CHARS):
+            ids = encoder.encode(part.column("text").to_pylist())
             cuts = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             flat = pa.array(np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(

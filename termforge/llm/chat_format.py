@@ -5,9 +5,9 @@ A conversation becomes one text of turns,
     <|im_start|>role<newline>text<|im_end|><newline>
 
 and a mask that covers the assistant's texts, the part a model is trained on.
-A text may hold the control strings itself. Such a text is escaped, and after
-rendering the whole is parsed again by the grammar; it must give back exactly
-the turns that went in.
+A text may hold the control strings itself. They are escaped, as a tokenizer
+would end the turn there, and after rendering the turn is parsed again by the
+grammar; it must give back exactly what went in.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ TRAINED_ROLE = "assistant"
 _TURN = re.compile(r"<\|im_start\|>(?P<role>[^\n]*)\n(?P<text>.*?)<\|im_end\|>\n", re.DOTALL)
 # "<|" followed by backslashes and a control name: one more backslash escapes it.
 _CONTROL = re.compile(r"<\|(\\*)(im_start|im_end)\|>")
+_PLAIN = re.compile(r"<\|(im_start|im_end)\|>")
 _ESCAPED = re.compile(r"<\|\\(\\*)(im_start|im_end)\|>")
 
 
@@ -52,33 +53,26 @@ def unescape(text: str) -> str:
 
 
 def render_turn(role: str, text: str) -> Rendered:
-    """One turn in the grammar, as written where that reads back, else escaped.
+    """One turn in the grammar, with every control string in role and text escaped.
 
     A role's line breaks would end it early, so they are written as ``\\n``
     after its backslashes are doubled.
     """
-    name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
-    for content in (text, escape(text)):
-        whole = f"{START}{name}\n{content}{END}\n"
-        if _reads_back(whole, role, text):
-            first = len(START) + len(name) + 1
-            return Rendered(whole, (first, first + len(content)) if role == TRAINED_ROLE else None)
-    raise ValueError("the turn cannot be read back")
-
-
-def _reads_back(formatted: str, role: str, text: str) -> bool:
-    try:
-        return parse(formatted) == [(role, text)]
-    except ValueError:
-        return False
+    name, content = escape(role.replace("\\", "\\\\").replace("\n", "\\n")), escape(text)
+    whole = f"{START}{name}\n{content}{END}\n"
+    if parse(whole) != [(role, text)]:
+        raise ValueError("the turn cannot be read back")
+    first = len(START) + len(name) + 1
+    return Rendered(whole, (first, first + len(content)) if role == TRAINED_ROLE else None)
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
-    """The turns (role, text) of a formatted conversation; fails on anything else."""
+    """The turns (role, text) of a formatted conversation; fails on anything else,
+    also on a control string inside a role or a text."""
     turns, at = [], 0
     while at < len(formatted):
         found = _TURN.match(formatted, at)
-        if not found or START in found["text"]:
+        if not found or _PLAIN.search(found["role"]) or _PLAIN.search(found["text"]):
             raise ValueError(f"no turn at character {at}")
         name = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(found["role"]))
         turns.append((name, unescape(found["text"])))

@@ -1,4 +1,4 @@
-"""Token ids of many texts at once, through a table of the pieces they consist of."""
+"""Token ids of many texts at once, through a table of the distinct parts they consist of."""
 
 from __future__ import annotations
 
@@ -7,10 +7,8 @@ from collections.abc import Callable, Hashable, Iterator
 from itertools import chain
 
 import numpy as np
-
-#: Pieces remembered by one worker; the table starts anew beyond it.
-MAX_PIECES = 600_000
-
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _encoders: dict = {}
 
@@ -36,91 +34,81 @@ class _Rows(dict):
         return row
 
 
-class PieceTable:
-    """Remembers the token ids of text pieces, and joins them by gathering.
-
-    ``encode`` gives the ids of new pieces. Frequent pieces are encoded once
-    per worker; memory stays bounded, since a full table is dropped.
-    """
-
-    def __init__(self, encode: Callable[[list], list[list[int]]]) -> None:
-        self.encode = encode
-        self._clear()
-
-    def ids(self, texts: list[list[Hashable]]) -> list[np.ndarray]:
-        """The ids of each text, given as its pieces in order."""
-        if len(self.rows) > MAX_PIECES:
-            self._clear()
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        row = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
-        if self.rows.new:
-            self._add(self.rows.new)
-            self.rows.new = []
-        counts = self.counts[row]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.pool[np.repeat(self.starts[row] - (ends - counts), counts) + np.arange(total)]
-        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-
-    def _add(self, new: list) -> None:
-        found = self.encode(new)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))])
-
-    def _clear(self) -> None:
-        self.rows = _Rows()
-        self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.pool = np.empty(0, np.int32)
-
-
 #: Characters whose distinct parts are encoded together; nothing is remembered beyond them.
-GROUP_CHARS = 4 << 20
-# A single space between two characters that are not white space always starts a new part.
-_CUT = re.compile(r" (?<=\S )(?=\S)")
+GROUP_CHARS = 8 << 20
+# White space as Python sees it, for Arrow's patterns.
+_GAPS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # White space next to a space: such a space does not always start a new part.
-_IRREGULAR = re.compile(r" (?:(?=\s)|(?<=\s ))")
+_IRREGULAR = f" [{_GAPS}]|[{_GAPS}] "
+# A single space between two characters that are not white space always does.
+_CUT = re.compile(r" (?<=\S )(?=\S)")
+
+#: The distinct parts of some texts, the parts of all texts one after another as
+#: numbers of distinct ones, and how many of them each text has.
+Parts = tuple[list, np.ndarray, np.ndarray]
 
 
-def spaced_parts(text: str) -> list[str | tuple[str]]:
-    """``text`` cut at every single space between two characters that are not white space.
+def spaced_parts(texts: list[str]) -> Parts:
+    """Texts cut at every single space between two characters that are not white space.
 
     Such a space belongs to the part behind it, which is written without it;
-    the first part has none and is a tuple.
+    the first part of a text has none and is a tuple.
     """
-    words: list = text.split(" ")
-    if "" in words or _IRREGULAR.search(text):
-        words = _CUT.split(text)
-    words[0] = (words[0],)
-    return words
-
-
-def encode_parts(texts: list[str | None], split: Callable[[str], list[Hashable]],
+    array = pa.array(texts, pa.large_string())
+    lists = pc.split_pattern(array, " ")
+    irregular = np.flatnonzero(pc.match_substring_regex(array, _IRREGULAR).to_numpy(zero_copy_only=False))
+    if len(irregular):
+        order = np.arange(len(texts))
+        order[irregular] = len(texts) + np.arange(len(irregular))
+        lists = pa.concat_arrays([lists, pa.array([_CUT.split(texts[i]) for i in irregular], lists.type)]).take(pa.array(order))
+    distinct, row, sizes = distinct_parts(lists)
+    first = np.cumsum(sizes) - sizes
+    begins = [(distinct[i],) for i in row[first].tolist()]
+    row[first] = len(distinct) + np.arange(len(begins))
+    return distinct + begins, row, sizes
+
+
+def distinct_parts(lists: pa.ListArray | pa.LargeListArray) -> Parts:
+    """The parts of texts that are already cut."""
+    numbered = lists.flatten().dictionary_encode()
+    return (numbered.dictionary.to_pylist(), numbered.indices.to_numpy().astype(np.int64),
+            pc.list_value_length(lists).to_numpy().astype(np.int64))
+
+
+def encode_parts(texts: list[str | None], split: Callable[[list[str]], Parts],
                  encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """Token ids of each text; null is an empty text.
 
-    ``split`` cuts a text into parts with ids of their own, ``encode`` gives
+    ``split`` cuts texts into parts with ids of their own, ``encode`` gives
     the ids of distinct parts, all in one array, and their counts. Long texts
     are cut as well, so memory is bounded by ``GROUP_CHARS``, or by the longest
     run without a usable space.
     """
     done: list[list[np.ndarray]] = [[] for _ in texts]
     for group in _groups(texts):
-        parts = [split(text) for _, text in group]
-        rows = _Rows()
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        row = np.fromiter(map(rows.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
-        pool, counts = encode(rows.new)
+        distinct, row, sizes = split([text for _, text in group])
+        pool, counts = encode(distinct)
         ids, counts = gather(pool, np.cumsum(counts) - counts, counts, row)
-        ends = np.cumsum(counts)
-        cuts = np.concatenate([[0], ends])[np.cumsum(sizes)].tolist()
+        cuts = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)].tolist()
         for (i, _), a, b in zip(group, [0, *cuts], cuts):
             done[i].append(ids[a:b])
     return [own[0] if len(own) == 1 else np.concatenate([*own, np.empty(0, np.int32)]) for own in done]
 
 
+def encode_words(parts: list[tuple[str, ...]], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all parts one after another, and their counts, for parts that consist of words.
+
+    ``encode`` gives for distinct words one array of ids, and where those of
+    each word start and how many they are.
+    """
+    number = _Rows()
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    row = np.fromiter(map(number.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+    ids, counts = gather(*encode(number.new), row)
+    return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)], prepend=0)
+
+
 def gather(pool: np.ndarray, starts: np.ndarray, counts: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each row one after another, and their counts; row r has
     ``counts[r]`` ids from ``pool[starts[r]]`` on."""

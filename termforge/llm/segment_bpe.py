@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from termforge.llm.pieces import encode_parts, gather, spaced_parts
+from termforge.llm.pieces import GROUP_CHARS, encode_parts, encode_words, spaced_parts
 from termforge.llm.work import slices
 
 #: How the tokenizer splits a text before merging. Letters younger than
@@ -29,6 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG = 512
 #: Leaves of the trees that are merged together.
 _LEAVES = 1 << 17
+_MARKS = (",", ".")
 _NONE = np.iinfo(np.int64).max
 
 
@@ -196,12 +197,8 @@ class SegmentEncoder:
     def __call__(self, parts: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
         # A word of letters, also with one mark behind it, is split without the pattern.
         words = [self.split(p[0]) if type(p) is tuple else (" " + p,) if p.isalpha() else
-                 (" " + p[:-1], p[-1]) if p[-1] in ",." and p[:-1].isalpha() else self.split(" " + p) for p in parts]
-        number: dict[str, int] = {}
-        row = np.array([number.setdefault(w, len(number)) for own in words for w in own], np.int64)
-        ids, counts = gather(*merge_words(self.table, [w.encode() for w in number]), row)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends], prepend=0)
+                 (" " + p[:-1], p[-1]) if p[-1:] in _MARKS and p[:-1].isalpha() else self.split(" " + p) for p in parts]
+        return encode_words(words, lambda new: merge_words(self.table, [w.encode() for w in new]))
 
 
 def encode_segments(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -217,7 +214,7 @@ def encode_segments(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = SegmentEncoder(shared.value)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", GROUP_CHARS):
             ids = encode_parts(part.column("text").to_pylist(), spaced_parts, encode)
             cuts = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

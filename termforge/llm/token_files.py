@@ -16,16 +16,19 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termforge.llm.bpe_lexicon import byte_characters
-from termforge.llm.pieces import MAX_PIECES, PieceTable, worker_encoder
+from termforge.llm.pieces import GROUP_CHARS, Parts, distinct_parts, encode_parts, encode_words, worker_encoder
 from termforge.llm.work import saved, slices
 
 #: Bytes of a row group and of a page.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 1 << 20
+#: Words that a worker remembers, and their length: about 70 MB.
+KNOWN_WORDS, KNOWN_LETTERS = 300_000, 32
 
 
 class WordTokenizer:
@@ -42,36 +45,50 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.table = PieceTable(self._encode)
-        self.words: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self.table.ids([self._pieces(t) for t in texts])
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        return encode_parts(texts, self._split, self._encode)
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if "<|" not in text:  # added tokens are matched as written
-            text = text.encode().lower().decode()
-        return text.replace("\n", " ").split(" ")
+    def _split(texts: list[str]) -> Parts:
+        array = pa.array(texts, pa.large_string())
+        # Added tokens are matched as written, so their texts keep their capitals.
+        array = pc.if_else(pc.match_substring(array, "<|"), array, pc.ascii_lower(array))
+        return distinct_parts(pc.split_pattern(pc.replace_substring(array, "\n", " "), " "))
 
-    def _encode(self, pieces: list[str]) -> list[array]:
-        """Ids of distinct pieces; one mark behind a letter is looked up by itself.
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct parts; one mark behind a letter is looked up by itself."""
+        return encode_words(
+            [(p[:-1], p[-1]) if p[-1:] in _MARKS and p[-2:-1].lower().isalpha() else (p,) for p in parts], self._words)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words.
 
         A word of small letters goes straight to the library's merge model, as
-        normalising and splitting would leave it as it is.
+        normalising and splitting would leave it as it is. The first words met
+        are mostly the common ones and are remembered, up to a fixed size.
         """
-        parts = [(p[:-1], p[-1]) if p[-1:] in _MARKS and p[-2:-1].isalpha() else (p,) for p in pieces]
-        new = list({w for part in parts for w in part} - self.words.keys())
-        if len(self.words) > MAX_PIECES:
-            self.words.clear()
-            new = list({w for part in parts for w in part})
-        plain = [w for w in new if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
-        for word in plain:
-            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
-            self.words[word] = array("i", [t.id for t in tokens])
-        rest = list(set(new) - self.words.keys())
-        self.words.update(zip(rest, (array("i", e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
-        return [self.words[p[0]] if len(p) == 1 else self.words[p[0]] + self.words[p[1]] for p in parts]
+        found = list(map(self.known.get, words))
+        others = []
+        for i, word in enumerate(words):
+            if found[i] is None:
+                if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                    tokens = self.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))
+                    found[i] = array("i", [t.id for t in tokens]).tobytes()
+                else:
+                    others.append(i)
+                    continue
+                self._remember(word, found[i])
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            found[i] = array("i", encoding.ids).tobytes()
+            self._remember(words[i], found[i])
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // array("i").itemsize
+        return np.frombuffer(b"".join(found), np.int32), np.cumsum(counts) - counts, counts
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        if len(self.known) < KNOWN_WORDS and len(word) <= KNOWN_LETTERS:
+            self.known[word] = ids
 
 
 _MARKS = (".", ",")
@@ -92,8 +109,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_encoder(path, lambda: WordTokenizer(spec.value))
-        for part in slices(batches, "text"):
-            found = tokenizer.encode([t or "" for t in part.column("text").to_pylist()])
+        for part in slices(batches, "text", GROUP_CHARS):
+            found = tokenizer.encode(part.column("text").to_pylist())
             ids = [x for own in found for x in (own, end)]
             counts = np.fromiter(map(len, found), np.int64, len(found)) + 1
             lists = pa.ListArray.from_arrays(
