@@ -29,6 +29,7 @@ from termforge.plans.jobs import corpus_term_frequencies, document_length_job, i
 from termforge.session import fresh_work_dir
 from termforge.sources.corpus import corpus_quarantine, flag_corpus, parse_corpus
 from termforge.sources.stopwords import stopwords_from_lines
+from termforge.sources.stored import parse_document_lengths
 from termforge.sources.text_files import read_lines
 
 # Shared DuckDB prefix: stop entries, parsed lines, tokens, kept tokens, tf, N, index.
@@ -288,36 +289,38 @@ ORDER BY df DESC, encode(term) LIMIT 100
 """
 
 
-def last_batch_files(lines: DataFrame) -> DataFrame:
-    """File names in the last batch folder (the greatest parent folder name)."""
-    folders = lines.select("file_name", F.regexp_replace("file_name", "/[^/]*$", "").alias("folder")).distinct()
-    last = folders.agg(F.max("folder").alias("folder"))
-    return folders.join(last, "folder", "left_semi").select("file_name")
+def append_corpus_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the corpus, append every batch delivered later, one after another, and return the merged index.
 
-
-def append_corpus_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index all files but the last batch, append the last batch, and return the merged index.
-
-    Appending the same batch a second time is rejected.
+    A batch is the files of one folder. Appending one a second time is rejected.
     """
-    lines = _lines(spark, tables_dir)
     stop = stop_list(spark, tables_dir)
-    batch_files = last_batch_files(lines)
     store = AppendableIndex(spark, fresh_work_dir(spark, "appendable-index"))
-    earlier = lines.join(batch_files, "file_name", "left_anti")
-    if earlier.limit(1).count() > 0:
-        store.append(earlier, stop)
-    batch = lines.join(batch_files, "file_name", "left_semi")
-    store.append(batch, stop)
-    try:
-        store.append(batch, stop)
-        raise AssertionError("a repeated batch was accepted")
-    except AlreadyAppended:
-        pass
+    store.append(_lines(spark, tables_dir), stop)
+    delivered = table(spark, tables_dir, "corpus_batches").withColumn("folder", F.regexp_replace("file_name", "/[^/]*$", ""))
+    # One run of the loop for each delivery, as they would come over time.
+    folders = [r["folder"] for r in delivered.select("folder").distinct().orderBy("folder").collect()]
+    for folder in folders:
+        store.append(delivered.where(F.col("folder") == folder).drop("folder"), stop)
+    if folders:
+        try:
+            store.append(delivered.where(F.col("folder") == folders[-1]).drop("folder"), stop)
+            raise AssertionError("a repeated batch was accepted")
+        except AlreadyAppended:
+            pass
     return store.index()
 
 
-INDEX_APPEND_BATCH_SQL = INDEX_BUILD_SQL
+INDEX_APPEND_BATCH_SQL = INDEX_BUILD_SQL.replace(
+    "FROM corpus_lines", "FROM (FROM corpus_lines UNION ALL BY NAME FROM corpus_batches)")
+
+
+def read_document_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the document-length job and import its stored output as (doc_id, doc_len)."""
+    return parse_document_lengths(corpus_document_length_job(spark, tables_dir))
+
+
+READ_DOCUMENT_LENGTHS_SQL = _SQL_PREFIX + "SELECT doc_id, doc_len FROM lens"
 
 
 def corpus_approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termforge.catalog.tables import table
 from termforge.operators.stats import threshold_counts_per_key
 from termforge.operators.filters import THRESHOLD, filter_above
+from termforge.operators.medians import exact_median
 from termforge.plans.jobs import threshold_job
 from termforge.session import fresh_work_dir, spread
 from termforge.sinks.files import write_table
 from termforge.sources.keyed_values import keyed_values_from_events, keyed_values_quarantine, parse_keyed_values
+from termforge.sources.stored import parse_kept_values
 
 _SQL_PREFIX = r"""
 WITH f AS (SELECT file_name, line_no, line, string_split(line, ' ') AS raw FROM value_lines),
@@ -56,6 +58,25 @@ def run_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 THRESHOLD_JOB_SQL = _SQL_PREFIX + "SELECT key || chr(9) || value AS line FROM good WHERE value > 30"
 
 
+def read_kept_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the threshold job and import its stored output as (key, value)."""
+    return parse_kept_values(run_threshold_job(spark, tables_dir))
+
+
+READ_KEPT_VALUES_SQL = _SQL_PREFIX + "SELECT key, value FROM good WHERE value > 30"
+
+
+def median_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(key, n_values, median): the exact median of every key's values."""
+    return exact_median(parse_keyed_values(_value_lines(spark, tables_dir)))
+
+
+MEDIAN_PER_KEY_SQL = _SQL_PREFIX + """,
+s AS (SELECT key, list(value::HUGEINT ORDER BY value) AS v FROM good GROUP BY key)
+SELECT key, len(v) AS n_values, (v[(len(v) + 1) // 2] + v[len(v) // 2 + 1])::DOUBLE / 2 AS median FROM s
+"""
+
+
 def value_counts_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: values read, values above 30 and the largest value."""
     return threshold_counts_per_key(parse_keyed_values(_value_lines(spark, tables_dir)), THRESHOLD)

@@ -53,6 +53,15 @@ def write_table(df: DataFrame, path: str) -> str:
     return publish(df, path, lambda frame, folder: frame.write.mode("errorifexists").parquet(folder))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the work folder and read back, for results that go on reading it.
+
+    Its size is then known to the planner, which broadcasts it in joins only if it is small.
+    """
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, fresh_work_dir(spark, label)))
+
+
 @contextmanager
 def work_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """``df`` written once to the work folder and read back, for steps that need it several times.

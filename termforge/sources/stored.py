@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termforge.functions.numbers import MINUS_INTEGER, UNSIGNED_INTEGER, strict_long
 from termforge.sources.text_files import read_lines
 
 # What follows a term's '@': doc id, one tab, tf, end of line.
@@ -106,6 +107,23 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     return parse_postings(read_lines(spark, path))
 
 
+def parse_document_lengths(lines: DataFrame) -> DataFrame:
+    """Well-formed ``doc<TAB>length`` lines as ``doc_id`` and ``doc_len``; repeats are kept."""
+    field = F.split("line", "\t")
+    doc_id, length = strict_long(F.get(field, 0), MINUS_INTEGER), strict_long(F.get(field, 1), UNSIGNED_INTEGER)
+    return (lines.select("*", F.when(F.size(field) == 2, doc_id).alias("doc_id"), length.alias("doc_len"))
+            .where("doc_id is not null and doc_len is not null").drop("line"))
+
+
+def parse_kept_values(lines: DataFrame) -> DataFrame:
+    """Well-formed ``key<TAB>value`` lines as ``key`` and ``value``; the key ends at the last tab."""
+    line = F.col("line")
+    last = F.substring_index(line, "\t", -1)
+    key = F.substring(line, 1, F.length(line) - F.length(last) - 1)
+    return (lines.select("*", key.alias("key"), F.when(F.instr(line, "\t") > 0, strict_long(last, MINUS_INTEGER)).alias("value"))
+            .where("value is not null").drop("line"))
+
+
 # The tail of an index line: " [ ", the idf as Java prints a double, " ] ".
 INDEX_TAIL = "^(.*) \\[ (-?[0-9]+\\.[0-9]+(E-?[0-9]+)?) \\] \\z"
 
