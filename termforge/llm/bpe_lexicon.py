@@ -25,11 +25,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termforge.llm.pieces import GROUP_CHARS, encode_parts, gather, spaced_parts, worker_encoder
+from termforge.llm.pieces import encode_parts, gather, spaced_parts, worker_encoder
 from termforge.llm.work import slices
 
 #: Words in the lexicon at most.
 LEXICON_WORDS = 50_000
+#: Characters whose distinct words are looked up together; about 45 MB are needed for them.
+GROUP_CHARS = 1 << 20
 #: Longer words are merged when they occur.
 MAX_WORD_BYTES = 40
 
@@ -182,7 +184,7 @@ class LexiconEncoder:
         """Ids of each text; added tokens inside it have ids of their own."""
         split = self.bpe.added_pattern.split if self.bpe.added_pattern else lambda text: [text]
         pieces = [split(t or "") for t in texts]  # text and added tokens in turn
-        found = iter(encode_parts([p for own in pieces for p in own[::2]], spaced_parts, self._encode))
+        found = iter(encode_parts([p for own in pieces for p in own[::2]], spaced_parts, self._encode, GROUP_CHARS))
         return [next(found) if len(own) == 1 else np.concatenate([
             [self.bpe.added[p]] if i % 2 else next(found) for i, p in enumerate(own)]) for own in pieces]
 

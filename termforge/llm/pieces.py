@@ -35,7 +35,7 @@ class _Rows(dict):
 
 
 #: Characters whose distinct parts are encoded together; nothing is remembered beyond them.
-GROUP_CHARS = 8 << 20
+GROUP_CHARS = 4 << 20
 # White space as Python sees it, for Arrow's patterns.
 _GAPS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # White space next to a space: such a space does not always start a new part.
@@ -76,16 +76,16 @@ def distinct_parts(lists: pa.ListArray | pa.LargeListArray) -> Parts:
 
 
 def encode_parts(texts: list[str | None], split: Callable[[list[str]], Parts],
-                 encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+                 encode: Callable[[list], tuple[np.ndarray, np.ndarray]], group_chars: int | None = None) -> list[np.ndarray]:
     """Token ids of each text; null is an empty text.
 
     ``split`` cuts texts into parts with ids of their own, ``encode`` gives
     the ids of distinct parts, all in one array, and their counts. Long texts
-    are cut as well, so memory is bounded by ``GROUP_CHARS``, or by the longest
-    run without a usable space.
+    are cut as well, so memory is bounded by ``group_chars`` (``GROUP_CHARS``), or by the
+    longest run without a usable space.
     """
     done: list[list[np.ndarray]] = [[] for _ in texts]
-    for group in _groups(texts):
+    for group in _groups(texts, group_chars or GROUP_CHARS):
         distinct, row, sizes = split([text for _, text in group])
         pool, counts = encode(distinct)
         ids, counts = gather(pool, np.cumsum(counts) - counts, counts, row)
@@ -118,17 +118,17 @@ def gather(pool: np.ndarray, starts: np.ndarray, counts: np.ndarray, row: np.nda
     return pool[np.repeat(starts[row] - (ends - counts), counts) + np.arange(total)].astype(np.int32), counts
 
 
-def _groups(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
-    """Pieces of the texts with the number of their text, about ``GROUP_CHARS`` at once."""
+def _groups(texts: list[str | None], chars: int) -> Iterator[list[tuple[int, str]]]:
+    """Pieces of the texts with the number of their text, about ``chars`` characters at once."""
     group, size = [], 0
     for i, text in enumerate(texts):
         at, text = 0, text or ""
         while at < len(text):
-            cut = _CUT.search(text, at + GROUP_CHARS) if len(text) - at > GROUP_CHARS else None
+            cut = _CUT.search(text, at + chars) if len(text) - at > chars else None
             end = cut.start() if cut else len(text)
             group.append((i, text[at:end]))
             size, at = size + end - at, end
-            if size >= GROUP_CHARS:
+            if size >= chars:
                 yield group
                 group, size = [], 0
     if group:

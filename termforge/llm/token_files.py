@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termforge.llm.bpe_lexicon import byte_characters
-from termforge.llm.pieces import GROUP_CHARS, Parts, distinct_parts, encode_parts, encode_words, worker_encoder
+from termforge.llm.pieces import Parts, distinct_parts, encode_parts, encode_words, worker_encoder
 from termforge.llm.work import saved, slices
 
 #: Bytes of a row group and of a page.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 1 << 20
+#: Characters whose distinct words are looked up together.
+GROUP_CHARS = 8 << 20
 #: Words that a worker remembers, and their length: about 70 MB.
 KNOWN_WORDS, KNOWN_LETTERS = 300_000, 32
 
@@ -48,7 +50,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        return encode_parts(texts, self._split, self._encode)
+        return encode_parts(texts, self._split, self._encode, GROUP_CHARS)
 
     @staticmethod
     def _split(texts: list[str]) -> Parts:
