@@ -41,10 +41,15 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 
 
 def idf_column(n_docs: Column | int, df: Column | str = "df") -> Column:
-    """ln(N / df) with a floating division and no smoothing."""
+    """ln(N / df) with a floating division and no smoothing.
+
+    Where df is almost N, the quotient is rounded to so few digits beyond 1
+    that the logarithm of the difference is taken instead.
+    """
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
     d = F.col(df) if isinstance(df, str) else df
-    return F.log(n.cast("double") / d.cast("double"))
+    n, d = n.cast("double"), d.cast("double")
+    return F.when(100 * F.abs(n - d) < d, F.log1p((n - d) / d)).otherwise(F.log(n / d))
 
 
 def inverse_document_frequency(df_table: DataFrame, n_docs: int) -> DataFrame:

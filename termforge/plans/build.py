@@ -40,7 +40,7 @@ from termforge.plans.jobs import (
     write_lengths,
 )
 from termforge.session import checkpoint_root, delete_own_path, fresh_work_dir, path_exists
-from termforge.sinks.files import write_table, write_text_lines
+from termforge.sinks.files import is_complete, set_aside, write_table, write_text_lines
 from termforge.sources.corpus import parse_corpus
 from termforge.sources.stopwords import StopList
 from termforge.sources.stored import parse_term_frequencies
@@ -93,7 +93,8 @@ def index_build(
     """Run the staged build over corpus ``lines`` (a DataFrame with a ``line`` column).
 
     Without ``resume`` the build fails if any output folder exists.  With it,
-    existing folders are taken as completed stages.  ``stop_after`` ends the
+    folders with a completion marker are taken as completed stages; one
+    without, left by a copy that was cut short, is set aside and built anew.  ``stop_after`` ends the
     run after the named stage, leaving a build that ``resume`` can finish;
     a resumed build needs nothing but the published folders.
     """
@@ -104,8 +105,12 @@ def index_build(
         if taken:
             raise FileExistsError(f"output folders exist: {taken}")
 
+    if resume:
+        for path in [*paths.values(), *([quarantine_path] if quarantine_path else [])]:
+            set_aside(spark, path)
+
     def done(stage: str) -> bool:
-        return resume and path_exists(spark, paths[stage])
+        return resume and is_complete(spark, paths[stage])
 
     n_malformed = None
     quarantined = quarantine_path is None or path_exists(spark, quarantine_path)

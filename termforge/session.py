@@ -73,6 +73,11 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_jvm_path(spark, path), True)
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, also when another process was faster."""
+    return bool(_fs(spark, path).createNewFile(_jvm_path(spark, path)))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it is missing."""
     if not path_exists(spark, path):

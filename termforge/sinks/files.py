@@ -1,19 +1,40 @@
 """Atomic folder writes.
 
-Every output folder is first written under a hidden staging name and then
-renamed into place, so a reader (or a resumed job) never sees a partly
-written folder under the published name.  Writing to a path that already
+Every output folder is first written under a hidden staging name, then
+renamed into place, and gets a marker file last. Where a rename is a copy, as
+in object stores, a folder can be there in part; the marker tells a reader
+(or a resumed job) that it is whole.  Writing to a path that already
 exists fails, as with Spark's default save mode.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from termforge.session import delete_own_path, fresh_work_dir, path_exists, rename_path, staging_path
+from termforge.session import create_file, delete_own_path, fresh_work_dir, path_exists, rename_path, staging_path
+
+
+#: The file that is written last; Spark's readers skip it.
+MARKER = "_COMPLETE"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` was published as a whole."""
+    return path_exists(spark, f"{path}/{MARKER}")
+
+
+def set_aside(spark: SparkSession, path: str) -> str | None:
+    """Moves a folder that was left half published to a new name beside it, and
+    returns that name; None if there is no such folder. Nothing is removed."""
+    if not path_exists(spark, path) or is_complete(spark, path):
+        return None
+    aside = f"{path.rstrip('/')}.incomplete-{uuid.uuid4().hex}"
+    rename_path(spark, path, aside)
+    return aside
 
 
 def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> str:
@@ -25,6 +46,7 @@ def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -
     try:
         write(df, staging)
         rename_path(spark, staging, path)
+        create_file(spark, f"{path}/{MARKER}")
     except BaseException:
         if path_exists(spark, staging):
             delete_own_path(spark, staging)

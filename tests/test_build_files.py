@@ -76,6 +76,18 @@ def test_resume_finishes_with_the_uninterrupted_outputs(spark, workdir):
         assert got == sorted((r.term, r.df, r.idf) for r in whole.index.collect())
 
 
+def test_half_copied_folder_is_set_aside_and_rebuilt(spark, workdir):
+    _, paths = build(spark, f"{workdir}/whole")
+    root = f"{workdir}/half"
+    build(spark, root, resume=True, stop_after="term_frequencies")
+    # As a copy that was cut short leaves it: a part file and the marker are missing.
+    os.unlink(f"{root}/tf/_COMPLETE")
+    os.unlink(sorted(glob.glob(f"{root}/tf/part-*"))[-1])
+    _, again = build(spark, root, resume=True)
+    assert [folder_lines(p) for p in again] == [folder_lines(p) for p in paths]
+    assert len(glob.glob(f"{root}/tf.incomplete-*")) == 1
+
+
 def test_threshold_job_writes_sorted_key_value_lines(spark, workdir):
     lines = lines_df(spark, ["2001 10 20 30", "2002 99 x 31", "2002 31", "  2003   5   45  ", "2004 80 -2", "2005", ""], key="line_no")
     report = threshold_job(lines, f"{workdir}/out", quarantine=f"{workdir}/q")
