@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import html
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,12 +27,20 @@ from termforge.llm.url_filter import with_address
 from termforge.llm.work import slices
 
 # Comments and elements whose content is not text, closed or not; else any tag.
+# A tag that is not closed ends before the next one. No alternative fails after
+# a long match, so a broken page takes no longer than a sound one.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*(?:>|\Z)""",
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'"<>]|<(?![a-zA-Z/!?]))*+)"""
+    r"""(?:>|(?=<)|\Z|["'][^>]*+(?:>|\Z))|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE)
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: Elements nested deeper than this belong to the one around them.
+DEEPEST = 200
+#: Parts that the pages of each host are dealt into.
+HOST_PARTS = 32
+
 _ARTICLES = {"article", "main"}
 _CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 # Elements beside the article. Those of the second set are also put around whole pages.
@@ -98,6 +108,7 @@ class Page:
     def _parse(self, page: str) -> None:
         stack: list[tuple[str, Part]] = [("", self.root)]
         in_link, at = 0, 0
+        open_tags: Counter[str] = Counter()
 
         def text(raw: str) -> None:
             if raw:
@@ -110,7 +121,9 @@ class Page:
 
         def pop() -> None:
             nonlocal in_link
-            in_link -= stack.pop()[0] == "a"
+            tag = stack.pop()[0]
+            open_tags[tag] -= 1
+            in_link -= tag == "a"
 
         for m in _MARKUP.finditer(page):
             text(page[at:m.start()])
@@ -121,15 +134,15 @@ class Page:
             if tag not in _INLINE:
                 self.pieces.append((stack[-1][1], " "))
             if m["close"]:
-                if any(tag == open_tag for open_tag, _ in stack[1:]):
+                if open_tags[tag]:
                     while stack[-1][0] != tag:
                         pop()
                     pop()
                 continue
             if tag in _EMPTY:
                 continue
-            if tag in _SIBLINGS:
-                for i in range(len(stack) - 1, 0, -1):
+            if any(open_tags[t] for t in _SIBLINGS.get(tag, ())):
+                for i in range(len(stack) - 1, max(0, len(stack) - 1 - DEEPEST), -1):
                     if stack[i][0] in _SIBLINGS[tag]:
                         while len(stack) > i:
                             pop()
@@ -137,7 +150,9 @@ class Page:
                     if stack[i][0] in _CONTAINERS - _SIBLINGS[tag] or stack[i][0] in ("ul", "ol", "table", "dl"):
                         break
             in_link += tag == "a"
-            stack.append((tag, self._part(tag, m["attributes"], stack[-1][1])))
+            open_tags[tag] += 1
+            around = stack[-1][1]
+            stack.append((tag, around if len(stack) > DEEPEST else self._part(tag, m["attributes"], around)))
         text(page[at:])
 
     def _part(self, tag: str, attributes: str, around: Part) -> Part:
@@ -162,7 +177,7 @@ class Page:
         part.articles = part.open_articles = tag in _ARTICLES
         if tag in _CONTAINERS:
             kind = ".".join([tag, *sorted(re.sub(r"[0-9]+", "", names.get("class", "")).split())])
-            part.path, part.home = f"{around.path}/{kind}", part
+            part.path, part.home = sys.intern(f"{around.path}/{kind}"), part
         self.parts.append(part)
         return part
 
@@ -282,7 +297,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html, ...) with the column text instead of html, one row each.
 
     Pages without a host agree among themselves. A null html is an empty page,
-    whose text is empty. A column text of the input is replaced.
+    whose text is empty. A column text of the input is replaced. The pages of
+    a host are dealt into ``HOST_PARTS`` parts, each with a copy of the host's
+    path, so that no task gets all pages of a large host.
     """
     own = [c for c in pages.columns if c not in ("html", "text")]
     hosts = with_address(pages.select("url", "html")).select("host", "html")
@@ -297,7 +314,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = hosts.mapInArrow(vote, "host string, path string, wide boolean").where("path is not null").groupBy(
         "host", "path").agg(F.count(F.lit(1)).alias("n"), F.count_if("wide").alias("n_wide"))
     winners = votes.groupBy(F.col("host").alias("_host")).agg(
-        F.max_by(F.struct("path", (2 * F.col("n_wide") > F.col("n")).alias("wide")), F.struct("n", "path")).alias("_place"))
+        F.max_by(F.struct("path", (2 * F.col("n_wide") > F.col("n")).alias("wide")), F.struct("n", "path")).alias("_place")).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_html"):
@@ -305,8 +323,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(texts, pa.string())], [*own, "text"])
 
     located = with_address(pages.select(F.struct(*own).alias("_own"), "url", F.col("html").alias("_html"))).select(
-        "_own", "_html", F.col("host").alias("_host"))
-    joined = located.join(winners, "_host", "left").select(*(F.col("_own")[c].alias(c) for c in own), "_html",
+        "_own", "_html", F.col("host").alias("_host"), (F.monotonically_increasing_id() % HOST_PARTS).cast("int").alias("_part"))
+    joined = located.join(winners, ["_host", "_part"], "left").select(*(F.col("_own")[c].alias(c) for c in own), "_html",
         F.col("_place.path").alias("_path"), F.col("_place.wide").alias("_wide"))
     schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in own)
     return joined.mapInArrow(extract, f"{schema}, text string")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -174,6 +175,21 @@ def test_marked_elements_around_the_article_are_not_hidden(page):
     assert main_text('<article></article><div class="ad">Buy</div><footer>Us</footer>', None) == ""
 
 
+@pytest.mark.parametrize("broken", [
+    "<a " * 300_000, '<a "' * 250_000, "<div>" * 200_000, "<b>" * 100_000 + "<li></li>" * 70_000,
+    "<div>" * 199 + "<div>x</div>" * 60_000, "</p>" * 250_000, "<!--" * 250_000])
+def test_broken_pages_take_no_longer(broken):
+    # Made-up pages of about 1 MB; in quadratic time each would take minutes.
+    start = time.process_time()
+    main_text(broken, None)
+    best_path(broken)
+    assert time.process_time() - start < 20
+
+
+def test_unclosed_tags_end_before_the_next():
+    assert main_text(f"<p>{PROSE}<a href=x<b>end</b> of <i title='a>b'>it</i>", None) == PROSE + "end of it"
+
+
 def test_pages_follow_their_host(spark):
     short = PAGE.replace("<p>First <b>bo</b>ld<br>line<p>Second\n part", "").replace("<aside>More</aside>", "<div class=x><p>Elsewhere on this page</div>")
     rows = [(1, "http://h.org/1", PAGE, "t"), (2, "http://H.org/2", PAGE, "t"), (3, "http://h.org/3", short, "t"), (4, None, None, "t")]
