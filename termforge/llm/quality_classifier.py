@@ -27,6 +27,8 @@ from termforge.llm.work import Logistic, labelled_sample, slices
 MAX_PER_CLASS = 4000
 #: Bytes of each dictionary, for texts and for shapes.
 TEXT_BYTES, SHAPE_BYTES = 400_000, 100_000
+#: Bytes compressed at once. In one piece, a long text would soon resemble itself more than a dictionary.
+CHUNK = 16_384
 
 _SHAPE = bytes(
     ord("a") if chr(c).islower() and c < 128 or c >= 128 else ord("A") if chr(c).isupper() else
@@ -65,7 +67,8 @@ class CompressionClassifier:
         for i, text in enumerate(texts):
             for k, (view, pair) in enumerate(views):
                 seen = view(text)
-                good, bad = (len(c.compress(seen)) for c in pair)
+                chunks = [seen[at:at + CHUNK] for at in range(0, max(len(seen), 1), CHUNK)]
+                good, bad = (sum(len(c.compress(x)) for x in chunks) for c in pair)
                 rows[i, 2 * k] = (bad - good) / (bad + good)
                 rows[i, 2 * k + 1] = np.log((bad + good) / (2 * len(seen) + 20))
         return rows

@@ -141,7 +141,7 @@ def _repeated_words(df: DataFrame, size: int) -> DataFrame:
     """Adds _repeated: words inside windows of ``size`` words found twice or more.
 
     Window hashes are built from word hashes. Only texts with an equal pair
-    go on: their hashes are sorted with the position in the low bits, so equal
+    go on: their hashes are sorted together with the positions, so equal
     windows are neighbours, and the positions give the words they cover.
     """
     def ahead(column: str, by: int) -> Column:
@@ -153,29 +153,17 @@ def _repeated_words(df: DataFrame, size: int) -> DataFrame:
             "_windows", ahead("_hashes", by), lambda a, b: F.xxhash64(a, b)))
     df = df.withColumn("_windows", F.slice(
         "_windows", F.lit(1), F.greatest(F.size("_hashes") - (size - 1), F.lit(0))))
-    bits = F.length(F.bin(F.size("_hashes").cast("long")))
-    df = df.withColumn("_bits", bits)
-
-    def low(x: Column) -> Column:
-        return x - cut(x)
-
-    def cut(x: Column) -> Column:
-        return F.call_function("shiftleft", high(x), F.col("_bits"))
-
-    def high(x: Column) -> Column:
-        return F.call_function("shiftright", x, F.col("_bits"))
-
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<struct<hash: bigint, at: int>>")
     df = df.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
-        F.sort_array(F.transform("_windows", lambda h, i: cut(h) + i))).otherwise(none))
+        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))).otherwise(none))
     df = df.withColumn("_starts", F.sort_array(F.transform(F.filter("_sorted", lambda x, i: (
-        high(x).eqNullSafe(high(F.get("_sorted", i - 1)))
-        | high(x).eqNullSafe(high(F.get("_sorted", i + 1))))), low)))
+        x["hash"].eqNullSafe(F.get("_sorted", i - 1)["hash"])
+        | x["hash"].eqNullSafe(F.get("_sorted", i + 1)["hash"]))), lambda x: x["at"])))
     covered = F.zip_with("_starts", ahead("_starts", 1),
                          lambda a, b: F.least(F.lit(size), F.coalesce(b - a, F.lit(size))))
     return df.withColumn("_repeated", F.aggregate(covered, F.lit(0).cast("bigint"), lambda a, x: a + x)).drop(
-        "_windows", "_bits", "_sorted", "_starts")
+        "_windows", "_sorted", "_starts")
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_shares", "common_shares"]
@@ -209,7 +197,9 @@ def judge_quality(
 
     Adds class_distance and common_distance (to the nearest reference; null
     without references), base_failed (too few words or too many repeated
-    ones) and kept; columns of these names are replaced.
+    ones) and kept; columns of these names are replaced. Common words say
+    nothing about a text in a language (column lang) without a reference, so it
+    is not held against them; one whose lang is null is.
     """
     def nearest(column: str, part: str) -> Column:
         found = [jensen_shannon_distance(F.col(column), getattr(r, part)) for r in references]
@@ -222,10 +212,11 @@ def judge_quality(
         far = F.col(distance) > limit + slack / F.sqrt(F.greatest("n_words", F.lit(1)))
         return F.coalesce((F.col("n_words") >= least) & far, F.lit(False))
 
+    comparable = F.col("lang").isNull() | F.col("lang").isin([r.lang for r in references])
     df = measured.drop(*VERDICT).withColumns({
         "class_distance": nearest("class_shares", "classes"),
         "common_distance": nearest("common_shares", "words")})
     return df.withColumn("base_failed", failed).withColumn("kept", ~(
         failed
         | strays("class_distance", rules.min_class_words, rules.max_class_distance, rules.class_slack)
-        | strays("common_distance", rules.min_common_words, rules.max_common_distance, rules.common_slack)))
+        | comparable & strays("common_distance", rules.min_common_words, rules.max_common_distance, rules.common_slack)))

@@ -1,12 +1,13 @@
 """Toxicity by the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of their TF-IDF
-vectors over the terms that tell toxic from clean text. An inverted index
-finds the nearest examples exactly: the examples are cut into blocks, the
-index knows the highest weight of each term in each block, and blocks are
-visited from the highest possible cosine down until none can improve the
-result. The neighbours vote with their cosines, and a logistic curve fitted on
-examples outside the index makes the vote a calibrated score. The neighbours'
+vectors, which hold all terms of the examples. A term counts for more if it
+is more common in one class than chance would have it. An inverted index finds
+the nearest examples exactly: the examples are cut into blocks, the index knows
+the highest weight of each common term in each block, and blocks are visited
+from the highest possible cosine down until none can improve the result. The
+neighbours vote with their cosines, and a logistic curve, fitted on the votes
+for the examples themselves, makes the vote a calibrated score. The neighbours'
 ids are the evidence.
 """
 
@@ -24,12 +25,11 @@ from pyspark.sql import functions as F
 from termforge.llm.work import Logistic, labelled_sample, slices
 
 #: Labelled texts of either class that are used at most.
-MAX_PER_CLASS = 4000
-MAX_TERMS = 4000
+MAX_PER_CLASS = 2000
 NEIGHBOURS = 15
 BLOCK = 256
-#: A term must be this many times as common in toxic texts as in clean ones.
-MIN_LIFT = 20
+#: So many of the commonest terms have a row for all examples instead of a posting list.
+COMMON = 256
 #: Beginnings of words that count as terms, so that unseen forms are known.
 STEM = 4
 
@@ -46,21 +46,26 @@ def terms(text: str | None) -> Counter:
 
 
 class BlockMaxIndex:
-    """Inverted index of unit vectors with the highest weight of every term in every block."""
+    """Inverted index of unit vectors for terms numbered from the commonest on.
+
+    Posting lists of rare terms are short and read whole. Common terms are in
+    most examples, so their weights are a table, read only for the blocks of
+    examples whose highest weights leave room for a better cosine.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
         self.size = len(vectors)
-        blocks = -(-self.size // BLOCK)
+        self.blocks = -(-self.size // BLOCK)
         example = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
         term = np.concatenate([t for t, _ in vectors]) if vectors else np.empty(0, np.int64)
         weight = np.concatenate([w for _, w in vectors]) if vectors else np.empty(0)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        self.highest = np.zeros((n_terms, blocks))
-        np.maximum.at(self.highest, (term, example // BLOCK), weight)
-        at = term[order] * blocks + self.example // BLOCK
-        self.start = np.searchsorted(at, np.arange(n_terms * blocks + 1)).reshape(-1)
-        self.blocks = blocks
+        common = term < COMMON
+        self.table = np.zeros((self.blocks * BLOCK, min(COMMON, n_terms)))
+        self.table[example[common], term[common]] = weight[common]
+        self.highest = self.table.reshape(self.blocks, BLOCK, -1).max(axis=1)
+        order = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
+        self.example, self.weight = example[order].astype(np.int32), weight[order]
+        self.start = np.searchsorted(term[order], np.arange(n_terms + 1))
 
     def nearest(self, vector: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with any common term.
@@ -71,74 +76,92 @@ class BlockMaxIndex:
         best, cosines = np.empty(0, np.int64), np.empty(0)
         if not len(term) or not self.size:
             return best, cosines
-        limits = weight @ self.highest[term]
+        wanted = np.zeros(self.table.shape[1])
+        common = term < COMMON
+        wanted[term[common]] = weight[common]
+        sums = self._rare(term[~common], weight[~common])
+        limits = sums.max(axis=1) + self.highest @ wanted
         for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= 0 or len(best) == k and limits[block] < cosines[-1] - 1e-12:
+            least = cosines[-1] - 1e-12 if len(best) == k else 0.0
+            if limits[block] <= 0 or limits[block] < least:
                 break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                a, b = self.start[t * self.blocks + block], self.start[t * self.blocks + block + 1]
-                sums[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
-            found = np.flatnonzero(sums > 0)
+            own = sums[block] + self.table[block * BLOCK:(block + 1) * BLOCK] @ wanted
+            found = np.flatnonzero((own > 0) & (own >= least))
             best = np.concatenate([best, found + block * BLOCK])
-            cosines = np.concatenate([cosines, sums[found]])
+            cosines = np.concatenate([cosines, own[found]])
             order = np.lexsort((best, -np.round(cosines, 12)))[:k]
             best, cosines = best[order], cosines[order]
         return best, cosines
 
+    def _rare(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What rare terms add to the cosine of every example, by block."""
+        first, n = self.start[term], self.start[term + 1] - self.start[term]
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        sums = np.bincount(self.example[at], np.repeat(weight, n) * self.weight[at], self.blocks * BLOCK)
+        return sums.reshape(self.blocks, BLOCK)
+
 
 class NeighbourClassifier:
     """Votes of the nearest labelled examples."""
 
     def fit(self, ids: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> NeighbourClassifier:
-        """Three of four texts are indexed, the rest calibrates the vote."""
+        """All texts are indexed; each calibrates the vote by its neighbours without itself.
+
+        Texts with the same strongest common term lie together, so that blocks
+        differ and more of them can be passed over.
+        """
         counts = [terms(t) for t in texts]
-        inside = np.arange(len(texts)) % 4 != 3
-        self._choose_terms([c for c, use in zip(counts, inside) if use], labels[inside])
-        self.ids, self.labels = ids[inside], labels[inside]
-        self.index = BlockMaxIndex([self.vector(c) for c, use in zip(counts, inside) if use], len(self.idf))
-        rest = ~inside if len(set(labels[~inside].tolist())) > 1 else np.ones(len(texts), bool)
-        votes = np.array([self.vote(c)[0] for c, use in zip(counts, rest) if use])
-        self.curve = Logistic().fit(votes, labels[rest].astype(float), weights[rest])
+        self._weigh_terms(counts, labels)
+        vectors = [self.vector(c) for c in counts]
+        strongest = [max(zip(w[t < COMMON], t[t < COMMON]), default=(0, -1))[1] for t, w in vectors]
+        order = np.lexsort((strongest, labels))
+        self.ids, self.labels, weights = ids[order], labels[order], weights[order]
+        vectors = [vectors[i] for i in order]
+        self.index = BlockMaxIndex(vectors, len(self.idf))
+        votes = np.array([self._vote(v, i)[0] for i, v in enumerate(vectors)])
+        self.curve = Logistic().fit(votes, self.labels.astype(float), weights)
         return self
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[int]]]:
         """Scores, and for each text the ids of its neighbours, nearest first."""
         votes, found = [], []
         for text in texts:
-            vote, near = self.vote(terms(text))
+            vote, near = self._vote(self.vector(terms(text)))
             votes.append(vote)
             found.append(self.ids[near].tolist())
         return self.curve.score(np.array(votes).reshape(-1, 2)), found
 
-    def vote(self, counts: Counter) -> tuple[tuple[float, float], np.ndarray]:
+    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Unit TF-IDF vector: term numbers and weights. Terms that no example has are left out."""
+        known = [(self.numbers[t], n) for t, n in counts.items() if t in self.numbers]
+        number, n = np.array(known, np.int64).reshape(-1, 2).T
+        weight = (1 + np.log(n)) * self.idf[number]
+        return number, weight / max(np.sqrt((weight ** 2).sum()), 1e-12)
+
+    def _vote(self, vector: tuple[np.ndarray, np.ndarray], itself: int = -1) -> tuple[tuple[float, float], np.ndarray]:
         """(share of toxic neighbours weighted by cosine, highest cosine to a toxic one), neighbours."""
-        near, cosines = self.index.nearest(self.vector(counts), NEIGHBOURS)
+        near, cosines = self.index.nearest(vector, NEIGHBOURS + (itself >= 0))
+        other = np.flatnonzero(near != itself)[:NEIGHBOURS]
+        near, cosines = near[other], cosines[other]
         toxic = cosines * self.labels[near]
         return (toxic.sum() / max(cosines.sum(), 1e-9), toxic.max(initial=0.0)), near
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector over the chosen terms: term numbers and weights."""
-        known = sorted((self.numbers[t], n) for t, n in counts.items() if t in self.numbers)
-        number = np.array([t for t, _ in known], np.int64)
-        weight = (1 + np.log(np.array([n for _, n in known], float))) * self.idf[number]
-        return number, weight / max(np.sqrt((weight ** 2).sum()), 1e-12)
-
-    def _choose_terms(self, counts: list[Counter], labels: np.ndarray) -> None:
-        """The terms that are ``MIN_LIFT`` times as common in toxic texts, those
-        first that mark most of them. More examples ask for more occurrences,
-        or chance would make rare words telling."""
-        having = {y: Counter(t for c, own in zip(counts, labels) if own == y for t in c) for y in (0, 1)}
-        sizes = {y: max(int((labels == y).sum()), 1) for y in (0, 1)}
-        least = max(3.0, np.sqrt(sizes[1]) / 5)
-        telling = []
-        for term, n in having[1].items():
-            lift = (n + 0.5) / sizes[1] / ((having[0][term] + 0.5) / sizes[0])
-            if n >= least and lift >= MIN_LIFT:
-                telling.append((-n * np.log(lift), term))
-        chosen = [t for _, t in sorted(telling)[:MAX_TERMS]]
-        self.numbers = {t: i for i, t in enumerate(chosen)}
-        self.idf = np.array([np.log(1 + len(counts) / (having[0][t] + having[1][t])) for t in chosen])
+    def _weigh_terms(self, counts: list[Counter], labels: np.ndarray) -> None:
+        """Numbers all terms from the commonest on and gives each its inverse
+        document frequency, times the root of the log-likelihood ratio by which
+        its share of toxic texts differs from that of clean ones."""
+        having = [Counter(t for c, own in zip(counts, labels) if own == y for t in c) for y in (0, 1)]
+        names = [t for t, _ in sorted((having[0] + having[1]).items(), key=lambda x: (-x[1], x[0]))]
+        self.numbers = {t: i for i, t in enumerate(names)}
+        found = np.array([[h[t] for t in names] for h in having], float)
+        sizes = np.bincount(labels, minlength=2).astype(float)[:, None]
+        share = found.sum(axis=0) / len(counts)
+
+        def surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+            return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+        ratio = 2 * (surprise(found, sizes * share) + surprise(sizes - found, sizes * (1 - share))).sum(axis=0)
+        self.idf = np.log(1 + 1 / share) * np.sqrt(np.maximum(ratio, 0.01))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic",

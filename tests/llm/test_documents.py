@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from termforge.llm.components import connected_components
 from termforge.llm.decontamination import drop_contaminated, find_contamination
 from termforge.llm.near_duplicates import deduplicate, near_duplicates, similar_pairs
-from termforge.llm.quality_classifier import score_quality, train_quality
+from termforge.llm.quality_classifier import CompressionClassifier, score_quality, train_quality
 from termforge.llm.quality_rules import judge_quality, learn_references, measure_quality
-from termforge.llm.toxicity import NeighbourClassifier, drop_toxic, score_toxicity, train_toxicity
+from termforge.llm.toxicity import COMMON, NEIGHBOURS, NeighbourClassifier, drop_toxic, score_toxicity, terms, train_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, kept string, bits string"
 PROSE = (
@@ -177,18 +177,40 @@ def test_rows_are_dropped_by_text_whatever_their_ids(spark):
 
 def test_block_index_finds_the_nearest_exactly():
     rng = np.random.default_rng(5)
-    words = [f"bad{i}" for i in range(60)]
-    texts = [" ".join(rng.choice(words, 8)) if i % 2 else "calm plain text" for i in range(1200)]
-    labels = np.arange(1200) % 2
-    model = NeighbourClassifier().fit(np.arange(1200), texts, labels, np.ones(1200))
-    inside = [t for i, t in enumerate(texts) if i % 4 != 3]
-    from termforge.llm.toxicity import NEIGHBOURS, terms
-    dense = np.zeros((len(inside), len(model.idf)))
-    for i, t in enumerate(inside):
-        number, weight = model.vector(terms(t))
-        dense[i, number] = weight
-    for text in texts[1:40:2]:
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("aro", "eli", "umo", "ist", "onk", "ulf", "ent", "ask")]
+    texts = [" ".join(rng.choice(words, 8)) + f" own{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" if i % 2 else "calm plain text"
+             for i in range(1200)]
+    model = NeighbourClassifier().fit(np.arange(1200), texts, np.arange(1200) % 2, np.ones(1200))
+    assert len(model.idf) > COMMON and set(model.numbers) == {t for text in texts for t in terms(text)}
+    dense = np.zeros((len(texts), len(model.idf)))
+    for row, i in enumerate(model.ids):
+        number, weight = model.vector(terms(texts[i]))
+        dense[row, number] = weight
+    for text in [*texts[1:40:2], texts[0], "unknown"]:
         number, weight = model.vector(terms(text))
         every = dense[:, number] @ weight
         _, cosines = model.index.nearest((number, weight), NEIGHBOURS)
-        assert np.allclose(cosines, np.sort(every)[::-1][:NEIGHBOURS])
+        assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:NEIGHBOURS])
+
+
+def test_long_texts_keep_their_quality():
+    # Made-up texts: the same words as they are or as noise.
+    rng = np.random.default_rng(3)
+    words = PROSE.split()
+    good = lambda n: " ".join(rng.choice(words, n)).encode()
+    bad = lambda n: " ".join(w.upper() + "#|$%"[k % 4] for k, w in enumerate(rng.choice(words, n))).encode()
+    labels = np.arange(200) // 2 % 2
+    model = CompressionClassifier().fit([(good if y else bad)(150) for y in labels], labels, np.ones(200))
+    for kind in (good, bad):
+        short, long = model.measure([kind(10_000), kind(400_000)])[:, 0]
+        assert long / short > 0.8  # in one piece, the difference would fade with the length
+
+
+def test_other_languages_are_not_held_against_common_words(spark):
+    polish = ("Rzeka jest szeroka i płynie powoli przez dolinę, a nad jej brzegiem stoi stary młyn, w którym dawniej mielono zboże. "
+              "Dzisiaj mieszka tam rodzina, która latem prowadzi małą gospodę dla wędrowców, a zimą naprawia łodzie i sieci. "
+              "Kto przyjdzie wieczorem, dostanie gorącą zupę, chleb z masłem oraz miejsce przy piecu, gdzie można wysuszyć buty.")
+    rows = [(polish, "pl"), (polish, None), (polish, "en"), *[(PROSE, "en")] * 3]
+    measured = measure_quality(spark.createDataFrame(rows, "text string, lang string"))
+    kept = [r["kept"] for r in judge_quality(measured, learn_references(measured.where("text like 'the%'"))).collect()]
+    assert kept == [True, False, False, True, True, True]
