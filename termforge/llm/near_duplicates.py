@@ -67,6 +67,23 @@ def _variants(value: Column, width: int, offset: int) -> Column:
             value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("bigint"), i))))))
 
 
+def shared_variants(distinct: DataFrame) -> DataFrame:
+    """(key, bits, n): the variants of every fingerprint ``bits`` that n > 1 fingerprints share.
+
+    Both sides are shuffled: Spark's estimate of a size leaves out that every
+    fingerprint becomes 64 rows, so it would take them for a small table and
+    gather them all to broadcast it.
+    """
+    high = F.shiftrightunsigned("bits", 32)
+    low = F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF))
+    # Few bytes become 64 rows each, so they are dealt out before, not merged into one task.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    keys = spread.select("bits", F.explode(F.concat(
+        _variants(high, 32, 0), _variants(low, 32, 32))).alias("key"))
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.hint("merge").join(sizes, "key")
+
+
 def similar_pairs(distinct: DataFrame) -> DataFrame:
     """All pairs (a, b), a < b, of the distinct fingerprints ``bits`` that differ
     in ``MAX_DISTANCE`` bits or fewer.
@@ -78,12 +95,7 @@ def similar_pairs(distinct: DataFrame) -> DataFrame:
     """
     high = F.shiftrightunsigned("bits", 32)
     low = F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF))
-    # Few bytes become 64 rows each, so they are dealt out before, not merged into one task.
-    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
-    keys = spread.select("bits", F.explode(F.concat(
-        _variants(high, 32, 0), _variants(low, 32, 32))).alias("key"))
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = saved(keys.join(sizes, "key"), "shared-variants")
+    shared = saved(shared_variants(distinct), "shared-variants")
 
     other = F.when(F.shiftright("key", 32) < 32, low).otherwise(high)
     quarters = F.concat(
@@ -92,7 +104,7 @@ def similar_pairs(distinct: DataFrame) -> DataFrame:
         shared.where(F.col("n") > DENSE).select("key", F.explode(quarters).alias("sub"), "bits"))
     a, b = rows.withColumnRenamed("bits", "a"), rows.withColumnRenamed("bits", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
-    return a.join(b, ["key", "sub"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return a.hint("merge").join(b, ["key", "sub"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:

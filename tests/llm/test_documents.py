@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termforge.llm.components import connected_components
 from termforge.llm.decontamination import drop_contaminated, find_contamination
-from termforge.llm.near_duplicates import deduplicate, near_duplicates, similar_pairs
+from termforge.llm.near_duplicates import deduplicate, near_duplicates, shared_variants, similar_pairs
 from termforge.llm.quality_classifier import CompressionClassifier, score_quality, train_quality
 from termforge.llm.quality_rules import judge_quality, learn_references, measure_quality
 from termforge.llm.toxicity import COMMON, NEIGHBOURS, NeighbourClassifier, drop_toxic, score_toxicity, terms, train_toxicity
@@ -100,6 +100,14 @@ def test_crowded_variants_lose_no_pair(spark):
     assert found == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
 
 
+def test_variants_are_never_gathered_to_be_broadcast(spark):
+    found = shared_variants(spark.createDataFrame([(0,), (1,), (1 << 40,)], "bits bigint"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    # 0 and 1 share the variant of either half that lacks their differing bit; 0 and 1 << 40 likewise.
+    assert {r["bits"] for r in found.collect()} == {0, 1, 1 << 40}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(200, 100), (200, 300), (5, 5)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
