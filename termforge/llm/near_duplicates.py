@@ -132,6 +132,7 @@ def deduplicate(docs: DataFrame, shingle: int = 3) -> DataFrame:
     row without an id stays only where no other row of its component has one.
     """
     found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle)
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key"))
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key"), F.lit(True).alias("_extra"))
     single = docs.withColumn("_key", row_key()).dropDuplicates(["_key"])
-    return single.join(extra, "_key", "left_anti").select(*docs.columns)
+    # An anti join would be moved below the removal of copies, and every text shuffled twice.
+    return single.join(extra, "_key", "left").where("_extra IS NULL").select(*docs.columns)

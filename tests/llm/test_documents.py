@@ -108,6 +108,13 @@ def test_variants_are_never_gathered_to_be_broadcast(spark):
     assert {r["bits"] for r in found.collect()} == {0, 1, 1 << 40}
 
 
+def test_copies_and_duplicates_go_in_one_shuffle_of_the_texts(spark):
+    kept = deduplicate(spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id long, text string"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(200, 100), (200, 300), (5, 5)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
