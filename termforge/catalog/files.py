@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termforge.catalog.corpus import INDEX_BUILD_SQL, READ_CORPUS_SQL
-from termforge.catalog.tables import stop_list
+from termforge.catalog.tables import stop_list, table_stream
 from termforge.catalog.values import READ_KEYED_VALUES_SQL
 from termforge.session import fresh_work_dir
 from termforge.streaming.files import (
@@ -17,18 +17,14 @@ from termforge.streaming.files import (
     stream_index_from_files,
     stream_threshold,
 )
-from termforge.streaming.runner import run_to_end, stream_parquet
-
-
-def _source(spark, tables_dir, name):
-    return stream_parquet(spark, tables_dir, f"{name}.parquet")
+from termforge.streaming.runner import run_to_end
 
 
 def streaming_ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest corpus lines as a stream into a typed corpus table, quarantining malformed lines."""
     work = fresh_work_dir(spark, "corpus-stream")
     store = BatchTable(spark, f"{work}/store")
-    run_to_end(stream_corpus_ingest(_source(spark, tables_dir, "corpus_lines"), store, f"{work}/checkpoint"))
+    run_to_end(stream_corpus_ingest(table_stream(spark, tables_dir, "corpus_lines"), store, f"{work}/checkpoint"))
     return store.table("corpus", CORPUS)
 
 
@@ -36,7 +32,7 @@ def streaming_values_above_threshold(spark: SparkSession, tables_dir: str) -> Da
     """Run the threshold job continuously over keyed value lines; each kept value once."""
     work = fresh_work_dir(spark, "threshold-stream")
     store = BatchTable(spark, f"{work}/store")
-    run_to_end(stream_threshold(_source(spark, tables_dir, "value_lines"), store, f"{work}/checkpoint"))
+    run_to_end(stream_threshold(table_stream(spark, tables_dir, "value_lines"), store, f"{work}/checkpoint"))
     return store.table("above", VALUES)
 
 
@@ -45,7 +41,7 @@ def streaming_index_from_corpus_files(spark: SparkSession, tables_dir: str) -> D
     work = fresh_work_dir(spark, "index-stream")
     store = BatchTable(spark, f"{work}/store")
     stop = stop_list(spark, tables_dir)
-    run_to_end(stream_index_from_files(_source(spark, tables_dir, "corpus_lines"), store, stop, f"{work}/checkpoint"))
+    run_to_end(stream_index_from_files(table_stream(spark, tables_dir, "corpus_lines"), store, stop, f"{work}/checkpoint"))
     return current_index(store)
 
 
