@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termforge.catalog.tables import stop_list, table
+from termforge.catalog.tables import stop_list, table, table_stream
 from termforge.operators.index import idf_column
 from termforge.operators.text import kept_terms
 from termforge.plans.feed_changes import posting_changes
@@ -13,7 +13,7 @@ from termforge.plans.feed_store import FeedIndex, WindowedTermCounts
 from termforge.session import fresh_work_dir
 from termforge.sources.feed import current_documents
 from termforge.streaming.feed import stream_feed_index, stream_windowed_term_counts
-from termforge.streaming.runner import run_to_end, stream_parquet
+from termforge.streaming.runner import run_to_end
 
 # Shared DuckDB prefix: stop entries and the live documents of the feed.
 _SQL_PREFIX = r"""
@@ -109,7 +109,7 @@ FROM freq0 FULL JOIN freq USING (term, doc_id) WHERE coalesce(freq0.tf, 0) <> co
 def _run_feed_stream(spark, tables_dir, store_cls, starter):
     work = fresh_work_dir(spark, "feed-stream")
     store = store_cls(spark, f"{work}/store")
-    stream = stream_parquet(spark, tables_dir, "doc_feed.parquet")
+    stream = table_stream(spark, tables_dir, "doc_feed")
     run_to_end(starter(stream, store, stop_list(spark, tables_dir), f"{work}/checkpoint"))
     return store
 

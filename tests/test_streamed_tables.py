@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from termforge.catalog import files
+from termforge.catalog import feed, files
 
 HOUR = dt.datetime(2026, 1, 1, 5)
 
@@ -30,6 +30,7 @@ def folders(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job, columns, expected", [
     (files.streaming_ingest_corpus, ["doc_id", "text"], [(1, "cat dog"), (2, "cat")]),
+    (feed.streaming_feed_lengths, ["doc_id", "revision", "doc_len"], [(1, 1, 2), (2, 1, 1)]),
 ])
 def test_every_file_of_a_table_is_streamed(spark, folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, folders).select(*columns).collect()) == expected
