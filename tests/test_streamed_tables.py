@@ -32,6 +32,7 @@ def folders(spark, tmp_path_factory):
     (files.streaming_ingest_corpus, ["doc_id", "text"], [(1, "cat dog"), (2, "cat")]),
     (feed.streaming_feed_lengths, ["doc_id", "revision", "doc_len"], [(1, 1, 2), (2, 1, 1)]),
     (files.streaming_index_from_corpus_files, ["term", "df"], [("cat", 2), ("dog", 1)]),
+    (feed.streaming_feed_index, ["term", "df"], [("cat", 2), ("dog", 1)]),
 ])
 def test_every_file_of_a_table_is_streamed(spark, folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, folders).select(*columns).collect()) == expected
