@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from termforge.catalog import feed, files
+from termforge.catalog import feed, files, searches
 
 HOUR = dt.datetime(2026, 1, 1, 5)
 
@@ -33,6 +33,7 @@ def folders(spark, tmp_path_factory):
     (feed.streaming_feed_lengths, ["doc_id", "revision", "doc_len"], [(1, 1, 2), (2, 1, 1)]),
     (files.streaming_index_from_corpus_files, ["term", "df"], [("cat", 2), ("dog", 1)]),
     (feed.streaming_feed_index, ["term", "df"], [("cat", 2), ("dog", 1)]),
+    (searches.alert_on_feed, ["query_id", "doc_id", "revision"], [(9, 1, 1)]),
 ])
 def test_every_file_of_a_table_is_streamed(spark, folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, folders).select(*columns).collect()) == expected
