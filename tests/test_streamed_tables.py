@@ -35,6 +35,7 @@ def folders(spark, tmp_path_factory):
     (feed.streaming_feed_index, ["term", "df"], [("cat", 2), ("dog", 1)]),
     (searches.alert_on_feed, ["query_id", "doc_id", "revision"], [(9, 1, 1)]),
     (feed.streaming_hourly_term_counts, ["window_start", "term", "n"], [(HOUR, "cat", 2), (HOUR, "dog", 1)]),
+    (files.streaming_values_above_threshold, ["key", "value"], [("7", 50)]),
 ])
 def test_every_file_of_a_table_is_streamed(spark, folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, folders).select(*columns).collect()) == expected
