@@ -1,6 +1,8 @@
 """Search logs, saved searches, stored indexes and index changes on small hand-written rows."""
 
 import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -79,3 +81,24 @@ def test_stored_index_reopens_without_its_corpus(spark, workdir):
         build_index(corpus, STOPS).store(path)
     with pytest.raises(FileNotFoundError):
         open_index(spark, f"{workdir}/nothing")
+
+
+def test_only_the_best_documents_of_a_common_term_are_ranked(spark):
+    # Made-up counts: "a" is in all but one document, "b" in every tenth, "c" in two.
+    counts = [("a", d, 1 + d % 3) for d in range(1, 60)] + [("b", d, 1) for d in range(0, 60, 10)] + [("c", 7, 2), ("c", 20, 1)]
+    searches = [(1, "a"), (2, "b a"), (3, "a b c"), (4, "c"), (5, "a a b"), (6, "nowhere")]
+    found = rank_for_searches(spark.createDataFrame(searches, "query_id long, query string"),
+                              spark.createDataFrame(counts, "term string, doc_id long, tf long"), 60, StopList())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"WindowGroupLimit \[term#", plan)
+
+    df = Counter(term for term, _, _ in counts)
+    expected = {}
+    for query_id, query in searches:
+        scores = Counter()
+        for term, doc_id, tf in counts:
+            if term in query.split():
+                scores[doc_id] += tf * math.log(60 / df[term])
+        best = sorted(scores, key=lambda d: (-round(scores[d], 9), d))[:10]
+        expected |= {(query_id, rank): doc_id for rank, doc_id in enumerate(best, 1)}
+    assert {(r["query_id"], r["rank"]): r["doc_id"] for r in found.collect()} == expected
