@@ -36,8 +36,8 @@ from termforge.plans.jobs import (
     line_lengths,
     lines_in,
     parsed_once,
-    term_frequency_text,
     write_lengths,
+    write_term_frequencies,
 )
 from termforge.session import checkpoint_root, delete_own_path, fresh_work_dir, path_exists
 from termforge.sinks.files import is_complete, set_aside, write_table, write_text_lines
@@ -71,12 +71,13 @@ def term_postings(tf_rows: DataFrame) -> DataFrame:
     index folder and the returned index are all written from one
     aggregation and one sort, with no further shuffle.
     """
-    per_term = tf_rows.groupBy("term").agg(
+    # Ranged by term, the rows are grouped where they are and only sorted afterwards.
+    per_term = tf_rows.select("term", "doc_id", "tf").repartitionByRange("term").groupBy("term").agg(
         F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
         F.count(F.lit(1)).alias("df"),
     )
     checkpoint_root(tf_rows.sparkSession)
-    return per_term.orderBy("term").checkpoint(eager=True)
+    return per_term.sortWithinPartitions("term").checkpoint(eager=True)
 
 
 def index_build(
@@ -136,7 +137,7 @@ def index_build(
         tf = corpus_term_frequencies(parse_corpus(lines), stopwords)
         work_copy = write_table(tf, fresh_work_dir(spark, "tf-rows"))
         tf_rows = spark.read.parquet(work_copy)
-        write_text_lines(term_frequency_text(tf_rows), tf_path, [F.col("_key")])
+        write_term_frequencies(tf_rows, tf_path)
     if stop_after == "term_frequencies":
         if work_copy:
             delete_own_path(spark, work_copy)
