@@ -13,6 +13,7 @@ ids are the evidence.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -133,8 +134,10 @@ class NeighbourClassifier:
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Unit TF-IDF vector: term numbers and weights. Terms that no example has are left out."""
-        known = [(self.numbers[t], n) for t, n in counts.items() if t in self.numbers]
-        number, n = np.array(known, np.int64).reshape(-1, 2).T
+        size, unknown = len(counts), itertools.repeat(-1)
+        number = np.fromiter(map(self.numbers.get, counts, unknown), np.int64, size)
+        n = np.fromiter(counts.values(), np.int64, size)
+        number, n = number[number >= 0], n[number >= 0]
         weight = (1 + np.log(n)) * self.idf[number]
         return number, weight / max(np.sqrt((weight ** 2).sum()), 1e-12)
 

@@ -1,14 +1,18 @@
 """An index with word positions that answers exact phrases.
 
-The folder holds ``positions`` (term, file_name, byte_offset, doc_id,
-position), one row per token of every well-formed corpus line, stop words
-included, sorted by term, and ``quarantine``, the malformed lines.
-``quarantine`` is written last and marks the index as complete.
-
-A phrase is looked up by its rarest word. Each of that word's occurrences
-says where the phrase would begin, and the other words are then joined by
-line and expected position. The work for a phrase follows its rarest word,
-not its commonest one.
+The folder holds tables of the well-formed corpus lines, stop words included:
+
+* ``lines`` (file_name, byte_offset, doc_id, tokens), one row per line
+* ``positions`` (term, next, file_name, byte_offset, doc_id, position), one row
+  per token with the token after it; each file covers some of the lines and is
+  sorted by term and next
+* ``words`` (term, found), how often each term occurs
+* ``quarantine``, the malformed lines, written last: it marks the index as complete
+
+A phrase is looked up by its rarest word and that word's neighbour. Phrases of
+one or two words are answered by that alone. Longer ones are then compared with
+the tokens of the few lines where the pair stands. So the work for a phrase
+follows its rarest pair, and all positions stay where they were written.
 """
 
 from __future__ import annotations
@@ -31,21 +35,24 @@ class PhraseIndex:
         """Opens the index in ``path``; fails if its writing did not finish."""
         if not path_exists(spark, f"{path}/quarantine/_SUCCESS"):
             raise FileNotFoundError(f"no complete index in {path}")
+        self.lines = spark.read.parquet(f"{path}/lines")
         self.positions = spark.read.parquet(f"{path}/positions")
+        self.words = spark.read.parquet(f"{path}/words")
         self.quarantine = spark.read.parquet(f"{path}/quarantine")
 
     @classmethod
     def store(cls, lines: DataFrame, path: str) -> PhraseIndex:
-        """Indexes corpus ``lines`` (file_name, byte_offset, line); fails if ``path`` exists.
-
-        Rows are ranged by term and line, so a common word is spread over many files.
-        """
+        """Indexes corpus ``lines`` (file_name, byte_offset, line); fails if ``path`` exists."""
         spark = lines.sparkSession
         if path_exists(spark, path):
             raise FileExistsError(path)
-        tokens = parse_corpus(lines).select(*LINE, "doc_id", F.posexplode(token_array("text")).alias("position", "term"))
-        ordered = tokens.repartitionByRange("term", *LINE).sortWithinPartitions("term", *LINE, "position")
-        ordered.select("term", *LINE, "doc_id", "position").write.parquet(f"{path}/positions")
+        tokens = parse_corpus(lines).select(*LINE, "doc_id", token_array("text").alias("tokens"))
+        tokens.write.parquet(f"{path}/lines")
+        rows = tokens.select(*LINE, "doc_id", "tokens", F.posexplode("tokens").alias("position", "term"))
+        pairs = rows.select("term", F.get("tokens", F.col("position") + 1).alias("next"), *LINE, "doc_id", "position")
+        pairs.sortWithinPartitions("term", "next").write.parquet(f"{path}/positions")
+        words = spark.read.parquet(f"{path}/positions").groupBy("term").agg(F.count(F.lit(1)).alias("found"))
+        words.write.parquet(f"{path}/words")
         corpus_quarantine(lines).select(*LINE, "line").write.parquet(f"{path}/quarantine")
         return cls(spark, path)
 
@@ -69,23 +76,34 @@ class PhraseIndex:
     def occurrences(self, phrases: DataFrame) -> DataFrame:
         """(phrase, file_name, byte_offset, doc_id, start) of every place where one
         of the ``phrases`` (phrase, tokens) stands; start counts tokens from 0."""
-        words = phrases.select("phrase", F.size("tokens").alias("length"), F.posexplode("tokens").alias("offset", "term"))
-        wanted = words.select("term").distinct()
-        counts = self.positions.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("found"))
-        rarest = words.join(counts, "term").groupBy("phrase", "length").agg(
-            F.min(F.struct("found", "offset", "term")).alias("rarest"), F.count(F.lit(1)).alias("known"))
+        columns = ["phrase", *LINE, "doc_id", "start"]
+        single = stored(phrases.where(F.size("tokens") == 1).select("phrase", F.get("tokens", F.lit(0)).alias("term")), "phrase-words")
+        alone = self.positions.join(single, "term").withColumnRenamed("position", "start").select(*columns)
+
+        candidates = self.candidates(phrases.where(F.size("tokens") > 1))
+        pairs = candidates.where(F.size("wanted") == 2).select(*columns)
+        whole = F.slice("tokens", F.col("start") + 1, F.size("wanted")) == F.col("wanted")
+        longer = candidates.where(F.size("wanted") > 2).join(self.lines.drop("doc_id"), LINE).where(whole).select(*columns)
+        return alone.unionByName(pairs).unionByName(longer)
+
+    def candidates(self, phrases: DataFrame) -> DataFrame:
+        """(phrase, wanted, file_name, byte_offset, doc_id, start) of every place where the rarest
+        word of one of the ``phrases`` stands beside its neighbour; wanted is the phrase's tokens.
+
+        Phrases have two words or more.
+        """
+        words = phrases.select("phrase", F.posexplode("tokens").alias("offset", "term"))
+        rarest = words.join(self.words, "term").groupBy("phrase").agg(
+            F.min(F.struct("found", "offset"))["offset"].alias("rarest"), F.count(F.lit(1)).alias("known"))
         # A phrase with a word that the index lacks occurs nowhere.
-        anchors = stored(rarest.where("known = length").select("phrase", "length", "rarest.offset", "rarest.term"), "phrase-anchors")
+        known = phrases.join(rarest, "phrase").where(F.col("known") == F.size("tokens")).withColumn(
+            "offset", F.least("rarest", F.size("tokens") - 2))
+        anchors = stored(known.select("phrase", F.col("tokens").alias("wanted"), "offset", F.get("tokens", F.col("offset")).alias("term"),
+                                      F.get("tokens", F.col("offset") + 1).alias("next")), "phrase-anchors")
+        # Digests of the pairs are a small table, by which most positions are left out before any is shuffled.
+        digest = F.xxhash64("term", "next").alias("digest")
+        digests = stored(anchors.select(digest).distinct(), "phrase-digests")
+        found = self.positions.where("next IS NOT NULL").select("*", digest).join(digests, "digest", "left_semi")
         start = F.col("position") - F.col("offset")
-        candidates = stored(
-            anchors.join(self.positions, "term").where(start >= 0)
-            .select("phrase", "length", "offset", *LINE, "doc_id", start.alias("start")), "phrase-candidates")
-
-        others = candidates.where("length > 1").withColumnRenamed("offset", "anchor").join(
-            words.drop("length"), "phrase").where("offset != anchor")
-        expected = others.select("phrase", "length", *LINE, "doc_id", "start", "term", (F.col("start") + F.col("offset")).alias("position"))
-        confirmed = (expected.join(self.positions.drop("doc_id"), ["term", *LINE, "position"])
-                     .groupBy("phrase", "length", *LINE, "doc_id", "start").agg(F.count(F.lit(1)).alias("confirmed")))
-        columns = ["phrase", *LINE, "doc_id", "start"]
-        return candidates.where("length = 1").select(*columns).unionByName(
-            confirmed.where("confirmed = length - 1").select(*columns))
+        return found.join(anchors, ["term", "next"]).where(start >= 0).select(
+            "phrase", "wanted", *LINE, "doc_id", start.alias("start"))

@@ -74,6 +74,16 @@ def test_phrases_match_every_place(spark, workdir):
         PhraseIndex(spark, f"{workdir}/nothing")
 
 
+def test_phrases_that_share_a_word_are_not_sought_at_all_its_places(spark, workdir):
+    lines = [("f", i, f"{i} " + f"common w{i} " * 5) for i in range(50)]
+    index = PhraseIndex.store(spark.createDataFrame(lines, "file_name string, byte_offset bigint, line string"), f"{workdir}/index")
+    # Each w0, w1, ... is as rare as the next, and half of the phrases stand nowhere.
+    phrases = [(i, ["common", "common", f"w{i}"] if i % 2 else ["common", f"w{i}", "common"]) for i in range(50)]
+    asked = spark.createDataFrame(phrases + [(99, ["common", "common"])], "phrase bigint, tokens array<string>")
+    assert index.candidates(asked).count() <= 50 * 5
+    assert index.occurrences(asked).groupBy("phrase").count().where("count = 4").count() == 25
+
+
 def test_medians_of_extreme_and_repeated_values(spark):
     low, high = -2 ** 63, 2 ** 63 - 1
     groups = {"a": [low, high], "b": [high, high], "c": [low], "d": [-1, 0, 1, 2], "e": [7] * 50 + [8] * 50, "f": [2 ** 53, 2 ** 53 + 1],
