@@ -133,6 +133,7 @@ def deduplicate(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle)
     extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key"), F.lit(True).alias("_extra"))
-    single = docs.withColumn("_key", row_key()).dropDuplicates(["_key"])
+    # The keys get the very type of the found ones: Spark would cast them for the join, and shuffle every text again.
+    single = docs.withColumn("_key", row_key().cast(found.schema["doc_id"].dataType)).dropDuplicates(["_key"])
     # An anti join would be moved below the removal of copies, and every text shuffled twice.
     return single.join(extra, "_key", "left").where("_extra IS NULL").select(*docs.columns)

@@ -208,6 +208,14 @@ def test_block_index_finds_the_nearest_exactly():
         assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:NEIGHBOURS])
 
 
+def test_texts_are_shuffled_once_when_near_duplicates_go(spark, tmp_path):
+    rows = [(i, f"{PROSE} {i}", "en") for i in range(4)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "docs"))
+    plan = deduplicate(spark.read.parquet(str(tmp_path / "docs")))._jdf.queryExecution().executedPlan().toString()
+    # Keys of another type than those they are joined with are cast and dealt out anew, with their texts.
+    assert "cast(_key" not in plan
+
+
 def test_long_texts_keep_their_quality():
     # Made-up texts: the same words as they are or as noise.
     rng = np.random.default_rng(3)
