@@ -3,9 +3,8 @@
 A document is compared with labelled examples by the cosine of their TF-IDF
 vectors, which hold all terms of the examples. A term counts for more if it
 is more common in one class than chance would have it. An inverted index finds
-the nearest examples exactly: the examples are cut into blocks, the index knows
-the highest weight of each common term in each block, and blocks are visited
-from the highest possible cosine down until none can improve the result. The
+the nearest examples exactly: rare terms have posting lists, and what common
+terms add to the cosines is one matrix product for many texts at once. The
 neighbours vote with their cosines, and a logistic curve, fitted on the votes
 for the examples themselves, makes the vote a calibrated score. The neighbours'
 ids are the evidence.
@@ -28,7 +27,8 @@ from termforge.llm.work import Logistic, labelled_sample, slices
 #: Labelled texts of either class that are used at most.
 MAX_PER_CLASS = 2000
 NEIGHBOURS = 15
-BLOCK = 256
+#: Texts that are compared with all examples at once.
+TOGETHER = 64
 #: So many of the commonest terms have a row for all examples instead of a posting list.
 COMMON = 256
 #: Beginnings of words that count as terms, so that unseen forms are known.
@@ -46,24 +46,21 @@ def terms(text: str | None) -> Counter:
     return words
 
 
-class BlockMaxIndex:
+class ExampleIndex:
     """Inverted index of unit vectors for terms numbered from the commonest on.
 
-    Posting lists of rare terms are short and read whole. Common terms are in
-    most examples, so their weights are a table, read only for the blocks of
-    examples whose highest weights leave room for a better cosine.
+    Posting lists of rare terms are short. Common terms are in most examples,
+    so their weights are a table.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
         self.size = len(vectors)
-        self.blocks = -(-self.size // BLOCK)
         example = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
         term = np.concatenate([t for t, _ in vectors]) if vectors else np.empty(0, np.int64)
         weight = np.concatenate([w for _, w in vectors]) if vectors else np.empty(0)
         common = term < COMMON
-        self.table = np.zeros((self.blocks * BLOCK, min(COMMON, n_terms)))
-        self.table[example[common], term[common]] = weight[common]
-        self.highest = self.table.reshape(self.blocks, BLOCK, -1).max(axis=1)
+        self.table = np.zeros((min(COMMON, n_terms), self.size))
+        self.table[term[common], example[common]] = weight[common]
         order = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
         self.example, self.weight = example[order].astype(np.int32), weight[order]
         self.start = np.searchsorted(term[order], np.arange(n_terms + 1))
@@ -71,64 +68,60 @@ class BlockMaxIndex:
     def nearest(self, vector: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with any common term.
 
-        Exact; of equal cosines the earlier example is nearer.
+        Exact to 12 digits; of equal cosines the earlier example is nearer.
         """
-        term, weight = vector
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        if not len(term) or not self.size:
-            return best, cosines
-        wanted = np.zeros(self.table.shape[1])
-        common = term < COMMON
-        wanted[term[common]] = weight[common]
-        sums = self._rare(term[~common], weight[~common])
-        limits = sums.max(axis=1) + self.highest @ wanted
-        for block in np.argsort(-limits, kind="stable"):
-            least = cosines[-1] - 1e-12 if len(best) == k else 0.0
-            if limits[block] <= 0 or limits[block] < least:
-                break
-            own = sums[block] + self.table[block * BLOCK:(block + 1) * BLOCK] @ wanted
-            found = np.flatnonzero((own > 0) & (own >= least))
-            best = np.concatenate([best, found + block * BLOCK])
-            cosines = np.concatenate([cosines, own[found]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        return next(self.nearest_each([vector], k))
+
+    def nearest_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for each of many vectors."""
+        for first in range(0, len(vectors), TOGETHER):
+            part = vectors[first:first + TOGETHER]
+            wanted = np.zeros((len(part), len(self.table)))
+            for row, (term, weight) in zip(wanted, part):
+                row[term[term < COMMON]] = weight[term < COMMON]
+            for (term, weight), sums in zip(part, wanted @ self.table):
+                rare = term >= COMMON
+                yield self._highest(np.round(sums + self._rare(term[rare], weight[rare]), 12), k)
+
+    def _highest(self, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, self.size - k)[self.size - k] if self.size > k else 0.0
+        found = np.flatnonzero((cosines > 0) & (cosines >= least))
+        found = found[np.argsort(-cosines[found], kind="stable")[:k]]
+        return found, cosines[found]
 
     def _rare(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """What rare terms add to the cosine of every example, by block."""
+        """What rare terms add to the cosine of every example."""
         first, n = self.start[term], self.start[term + 1] - self.start[term]
         at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        sums = np.bincount(self.example[at], np.repeat(weight, n) * self.weight[at], self.blocks * BLOCK)
-        return sums.reshape(self.blocks, BLOCK)
+        return np.bincount(self.example[at], np.repeat(weight, n) * self.weight[at], self.size)
 
 
 class NeighbourClassifier:
     """Votes of the nearest labelled examples."""
 
     def fit(self, ids: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> NeighbourClassifier:
-        """All texts are indexed; each calibrates the vote by its neighbours without itself.
-
-        Texts with the same strongest common term lie together, so that blocks
-        differ and more of them can be passed over.
-        """
+        """All texts are indexed; each calibrates the vote by its neighbours without itself."""
         counts = [terms(t) for t in texts]
         self._weigh_terms(counts, labels)
         vectors = [self.vector(c) for c in counts]
+        # Of equally near examples the earlier counts, so their order is fixed: by class, then strongest common term.
         strongest = [max(zip(w[t < COMMON], t[t < COMMON]), default=(0, -1))[1] for t, w in vectors]
         order = np.lexsort((strongest, labels))
         self.ids, self.labels, weights = ids[order], labels[order], weights[order]
         vectors = [vectors[i] for i in order]
-        self.index = BlockMaxIndex(vectors, len(self.idf))
-        votes = np.array([self._vote(v, i)[0] for i, v in enumerate(vectors)])
-        self.curve = Logistic().fit(votes, self.labels.astype(float), weights)
+        self.index = ExampleIndex(vectors, len(self.idf))
+        votes = []
+        for i, (near, cosines) in enumerate(self.index.nearest_each(vectors, NEIGHBOURS + 1)):
+            other = np.flatnonzero(near != i)[:NEIGHBOURS]
+            votes.append(self._vote(near[other], cosines[other]))
+        self.curve = Logistic().fit(np.array(votes), self.labels.astype(float), weights)
         return self
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[int]]]:
         """Scores, and for each text the ids of its neighbours, nearest first."""
         votes, found = [], []
-        for text in texts:
-            vote, near = self._vote(self.vector(terms(text)))
-            votes.append(vote)
+        for near, cosines in self.index.nearest_each([self.vector(terms(text)) for text in texts], NEIGHBOURS):
+            votes.append(self._vote(near, cosines))
             found.append(self.ids[near].tolist())
         return self.curve.score(np.array(votes).reshape(-1, 2)), found
 
@@ -141,13 +134,10 @@ class NeighbourClassifier:
         weight = (1 + np.log(n)) * self.idf[number]
         return number, weight / max(np.sqrt((weight ** 2).sum()), 1e-12)
 
-    def _vote(self, vector: tuple[np.ndarray, np.ndarray], itself: int = -1) -> tuple[tuple[float, float], np.ndarray]:
-        """(share of toxic neighbours weighted by cosine, highest cosine to a toxic one), neighbours."""
-        near, cosines = self.index.nearest(vector, NEIGHBOURS + (itself >= 0))
-        other = np.flatnonzero(near != itself)[:NEIGHBOURS]
-        near, cosines = near[other], cosines[other]
+    def _vote(self, near: np.ndarray, cosines: np.ndarray) -> tuple[float, float]:
+        """Share of toxic neighbours weighted by cosine, and the highest cosine to a toxic one."""
         toxic = cosines * self.labels[near]
-        return (toxic.sum() / max(cosines.sum(), 1e-9), toxic.max(initial=0.0)), near
+        return toxic.sum() / max(cosines.sum(), 1e-9), toxic.max(initial=0.0)
 
     def _weigh_terms(self, counts: list[Counter], labels: np.ndarray) -> None:
         """Numbers all terms from the commonest on and gives each its inverse

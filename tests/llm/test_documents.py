@@ -208,6 +208,18 @@ def test_block_index_finds_the_nearest_exactly():
         assert np.allclose(cosines, np.sort(every[every > 0])[::-1][:NEIGHBOURS])
 
 
+def test_examples_near_many_texts_are_those_near_each():
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{chr(97 + i)}{chr(97 + j)}" for i, j in rng.integers(0, 20, (12, 2))) for _ in range(150)]
+    model = NeighbourClassifier().fit(np.arange(150), texts, np.arange(150) % 2, np.ones(150))
+    vectors = [model.vector(terms(t)) for t in [*texts, "", "unknown"]]
+    together = list(model.index.nearest_each(vectors, 5))
+    assert len(together) == 152 and not len(together[-1][0])
+    for vector, (near, cosines) in zip(vectors, together):
+        alone = model.index.nearest(vector, 5)
+        assert np.array_equal(near, alone[0]) and np.allclose(cosines, alone[1])
+
+
 def test_texts_are_shuffled_once_when_near_duplicates_go(spark, tmp_path):
     rows = [(i, f"{PROSE} {i}", "en") for i in range(4)]
     spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "docs"))
