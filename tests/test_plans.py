@@ -2,11 +2,13 @@
 shuffle where none is needed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from termforge.catalog import documents, values
 from termforge.catalog.tables import STANDARD_STOPS
 from termforge.operators.text import document_length, kept_terms
 from termforge.sources.stopwords import StopList
+from termforge.sources.stored import parse_postings, parse_term_frequencies
 
 
 def plan(df):
@@ -43,3 +45,18 @@ def test_filter_above_has_no_shuffle_and_pushes_down(spark, tables):
     text = plan(values.events_above_threshold(spark, tables))
     assert "Exchange" not in text
     assert "ReadSchema: struct<user_id:bigint,value:double>" in text
+
+
+def test_stored_lines_are_matched_once_and_not_for_every_column(spark):
+    lines = spark.createDataFrame([("cat@1\t2",)], "line string")
+    assert plan(parse_term_frequencies(lines)).count("RLIKE") <= 2  # the second is for numbers of 19 digits or more
+    postings = plan(parse_postings(lines))
+    assert postings.count("RLIKE") <= 2 and "regexp_replace" not in postings
+
+
+def test_a_line_of_many_postings_is_read_whole(spark):
+    n = 300_000
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(i.cast("string"), F.lit("/2"))), " ")
+    lines = spark.range(1).select(F.concat(F.lit("cat\t "), words, F.lit("  ")).alias("line"))
+    row = parse_postings(lines).select("term", F.size("postings").alias("n"), F.element_at("postings", -1).alias("last")).first()
+    assert (row.term, row.n, tuple(row["last"])) == ("cat", n, (n, 2))
