@@ -8,7 +8,7 @@ from termforge.catalog import documents, values
 from termforge.catalog.tables import STANDARD_STOPS
 from termforge.operators.text import document_length, kept_terms
 from termforge.sources.stopwords import StopList
-from termforge.sources.stored import parse_postings, parse_term_frequencies
+from termforge.sources.stored import flag_term_frequencies, parse_postings, parse_term_frequencies
 
 
 def plan(df):
@@ -49,7 +49,8 @@ def test_filter_above_has_no_shuffle_and_pushes_down(spark, tables):
 
 def test_stored_lines_are_matched_once_and_not_for_every_column(spark):
     lines = spark.createDataFrame([("cat@1\t2",)], "line string")
-    assert plan(parse_term_frequencies(lines)).count("RLIKE") <= 2  # the second is for numbers of 19 digits or more
+    for read in (parse_term_frequencies, flag_term_frequencies):
+        assert plan(read(lines)).count("RLIKE") <= 2  # the second is for numbers of 19 digits or more
     postings = plan(parse_postings(lines))
     assert postings.count("RLIKE") <= 2 and "regexp_replace" not in postings
 
